@@ -57,7 +57,7 @@ FROM progression p JOIN roster r ON p.email = r.email
 GROUP BY r.numero_groupe
 """
 
-_ME = f"""
+MEMBER_EVENTS_CTE = f"""
 WITH avgs AS ({COHORT_AVERAGES}),
 me0 AS (
   SELECT m.first_name, m.last_name, m.first_name || ' ' || m.last_name AS full_name,
@@ -85,7 +85,7 @@ me AS (
   FROM me0
 )"""
 
-MEMBER_EVENTS = _ME + "\nSELECT * FROM me"
+MEMBER_EVENTS = MEMBER_EVENTS_CTE + "\nSELECT * FROM me"
 
 _DESC = ("timestamp_connexion DESC NULLS LAST, action DESC NULLS LAST, programme DESC NULLS LAST, "
          "duree_action DESC NULLS LAST, email_du_membre DESC NULLS LAST, group_number DESC NULLS LAST")
@@ -95,7 +95,7 @@ _ASC = ("timestamp_connexion ASC NULLS FIRST, action ASC NULLS FIRST, programme
 
 def _member_activity(key: str) -> str:
     lead = "email_du_membre, full_name" if key == "email_du_membre" else "full_name"
-    return _ME + f"""
+    return MEMBER_EVENTS_CTE + f"""
 SELECT {lead}, suivi, CAST(timestamp_connexion AS DATE) AS last_connexion, group_number FROM (
   SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {_DESC}) AS rn
   FROM me WHERE programme = {P} AND duree_action IS NOT NULL AND duree_action NOT IN (0, 3600)
@@ -114,7 +114,7 @@ def _lesson_progress(by_chapter: bool) -> str:
     else:
         rank = f"CAST({tok} AS DOUBLE) DESC NULLS LAST"
     lesson = r"nullif(regexp_extract(t.action, '\d.*'), '')"
-    return _ME + f"""
+    return MEMBER_EVENTS_CTE + f"""
 , top AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY full_name ORDER BY {rank}, {_DESC}) AS rn
@@ -131,7 +131,7 @@ WHERE t.programme = {P} AND starts_with(t.action, 'Consultation de la leçon')""
 LESSON_PROGRESS = _lesson_progress(False)
 LESSON_PROGRESS_BY_CHAPTER = _lesson_progress(True)
 
-LOGINS_PER_DAY = _ME + f"""
+LOGINS_PER_DAY = MEMBER_EVENTS_CTE + f"""
 SELECT count(*) AS number_of_connexion,
        CAST(CAST(timestamp_connexion AS DATE) AS TIMESTAMP) AS day, full_name,
        max(group_number) AS group_number
@@ -145,7 +145,7 @@ def _cal(first: int, last: int) -> str:
     return f", cal AS (SELECT CAST({D} - CAST(i AS INTEGER) AS DATE) AS date FROM range({first}, {last + 1}) t(i))"
 
 
-_LAGGED = f"""
+LAGGED_CTE = f"""
 , lagged AS (
   SELECT full_name, action, CAST(timestamp_connexion AS DATE) AS date,
          lag(programme) OVER w AS prev_programme, lag(duree_action) OVER w AS prev_duree
@@ -154,7 +154,7 @@ _LAGGED = f"""
 )"""
 
 
-LOGINS_31D = _ME + _PAIRS + _cal(1, 31) + f"""
+LOGINS_31D = MEMBER_EVENTS_CTE + _PAIRS + _cal(1, 31) + f"""
 , hits AS (SELECT full_name, CAST(timestamp_connexion AS DATE) AS date,
                   CASE WHEN {login_sql()} THEN 1 ELSE 0 END AS hit FROM me)
 , grid AS (SELECT p.full_name, p.group_number, c.date FROM pairs p CROSS JOIN cal c)
@@ -164,7 +164,7 @@ SELECT g.full_name, g.group_number, CASE WHEN g.full_name IS NULL THEN NULL ELSE
 FROM grid g LEFT JOIN hits h ON h.full_name = g.full_name AND h.date = g.date
 GROUP BY g.full_name, g.group_number, g.date"""
 
-LOGINS_7D = _ME + _PAIRS + _cal(1, 7) + _LAGGED + f"""
+LOGINS_7D = MEMBER_EVENTS_CTE + _PAIRS + _cal(1, 7) + LAGGED_CTE + f"""
 , hits AS (SELECT full_name, date,
                   CASE WHEN {login_sql()} AND prev_programme = {P} THEN 1 ELSE 0 END AS hit FROM lagged)
 , grid AS (SELECT p.full_name, p.group_number, c.date FROM pairs p CROSS JOIN cal c)
@@ -174,7 +174,7 @@ SELECT g.full_name, g.group_number, CASE WHEN g.full_name IS NULL THEN NULL ELSE
 FROM grid g LEFT JOIN hits h ON h.full_name = g.full_name AND h.date = g.date
 GROUP BY g.full_name, g.group_number, g.date"""
 
-WEEKLY_LOGIN_RATE = _ME + _PAIRS + _cal(0, 60) + f"""
+WEEKLY_LOGIN_RATE = MEMBER_EVENTS_CTE + _PAIRS + _cal(0, 60) + f"""
 , act AS (SELECT DISTINCT full_name, CAST(timestamp_connexion AS DATE) AS date FROM me WHERE {login_sql()})
 , grid AS (SELECT p.full_name, p.group_number, c.date FROM pairs p CROSS JOIN cal c)
 SELECT 'S-' || lpad(CAST(weekofyear(g.date) AS VARCHAR), 2, '0') AS week, g.full_name, g.group_number,
@@ -182,7 +182,7 @@ SELECT 'S-' || lpad(CAST(weekofyear(g.date) AS VARCHAR), 2, '0') AS week, g.full
 FROM grid g LEFT JOIN act a ON a.full_name = g.full_name AND a.date = g.date
 GROUP BY 1, 2, 3"""
 
-WORKED_DAYS_RATIO = _ME + f"""
+WORKED_DAYS_RATIO = MEMBER_EVENTS_CTE + f"""
 , pairs AS (SELECT DISTINCT full_name, group_number FROM me WHERE group_number IS NOT NULL)
 , days AS (SELECT full_name, count(DISTINCT CAST(timestamp_connexion AS DATE)) AS n FROM me
            WHERE {login_sql()} AND CAST(timestamp_connexion AS DATE) BETWEEN {D} - 31 AND {D}
@@ -197,7 +197,7 @@ def _attendance(with_lessons: bool) -> str:
         counted = f"({counted} OR starts_with({trim_sql('action')}, 'Consultation de la leçon '))"
     date = "c.date" if with_lessons else "CASE WHEN g.full_name IS NULL THEN NULL ELSE c.date END"
     percent = "flag / 31.0" if with_lessons else "CASE WHEN date IS NULL THEN NULL ELSE flag / 31.0 END"
-    return _ME + _PAIRS + _cal(1, 60) + _LAGGED + f"""
+    return MEMBER_EVENTS_CTE + _PAIRS + _cal(1, 60) + LAGGED_CTE + f"""
 , hits AS (SELECT DISTINCT full_name, date FROM lagged
            WHERE {counted} AND prev_programme = {P} AND prev_duree IS NOT NULL AND prev_duree <> 90)
 , grid AS (SELECT g.full_name, g.group_number, {date} AS date,
