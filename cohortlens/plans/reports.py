@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT_PROGRAMME
-from cohortlens.operators import audits, eventlog, indicators, model, reports, snapshots
+from cohortlens.operators import audits, eventlog, indicators, lapse, model, reports, snapshots
 from cohortlens.plans.views import load_member_events
 from cohortlens.sources.tables import read_table
 
@@ -246,3 +246,23 @@ def email_match_audit(spark: SparkSession, root: str) -> DataFrame:
 def members_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Members dimension keyed by normalised email."""
     return audits.members_upsert(_t(spark, root, "members"))
+
+
+# --- prediction ----------------------------------------------------------------------
+
+def lapse_risk_model(spark: SparkSession, root: str, as_of=None, horizon: int = 14) -> DataFrame:
+    """Probability that each recently active member stops logging in during the
+    next ``horizon`` days, from a model trained on past weekly cutoffs."""
+    scores, _ = lapse.lapse_risk_model(_t(spark, root, "activity_log"), _t(spark, root, "members"),
+                                       _t(spark, root, "roster"), _t(spark, root, "progression_history"),
+                                       as_of, horizon)
+    return scores
+
+
+def lapse_risk_validation(spark: SparkSession, root: str, as_of=None, horizon: int = 14) -> DataFrame:
+    """Held-out area under the ROC curve of the lapse model on its latest
+    labelled cutoff."""
+    _, validation = lapse.lapse_risk_model(_t(spark, root, "activity_log"), _t(spark, root, "members"),
+                                           _t(spark, root, "roster"), _t(spark, root, "progression_history"),
+                                           as_of, horizon, validate=True)
+    return validation
