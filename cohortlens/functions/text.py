@@ -17,7 +17,7 @@ def trim_ws(c) -> Column:
 
     ``F.trim`` only strips spaces, while logins also arrive as ``"Connexion\\t"``.
     """
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
 
 
 def normalise_email(c) -> Column:

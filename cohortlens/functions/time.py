@@ -22,7 +22,7 @@ _EVENT_TIME = (
     "^(?:" + "|".join(FRENCH_WEEKDAYS) + ") "
     r"(\d{1,2}) "
     "(" + "|".join(FRENCH_MONTHS) + ") "
-    r"(\d{4}) ([01]\d|2[0-3])h([0-5]\d)$"
+    r"(\d{4}) ([01]\d|2[0-3])h([0-5]\d)\z"
 )
 
 
@@ -49,7 +49,7 @@ def parse_french_timestamp(c="fait_le") -> Column:
     return F.when(matched, ts)
 
 
-_DURATION = r"^(\d{2}):([0-5]\d):([0-5]\d)$"
+_DURATION = r"^(\d{2}):([0-5]\d):([0-5]\d)\z"
 
 
 def duration_seconds(c="duree_action") -> Column:
