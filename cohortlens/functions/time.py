@@ -34,19 +34,23 @@ def parse_french_timestamp(c="fait_le") -> Column:
     Anything else, including an impossible date such as 31 février, gives
     ``NULL`` rather than an error. The weekday is not checked against the date.
     Having no time zone, the value never moves with the session zone.
+
+    One anchored pattern validates the text and its groups give the parts. The
+    optimiser copies this expression into the filters that use the time; a
+    regular expression stays cheap there, while split- or substring-based
+    forms, though faster in a projection, multiply their work per copy.
     """
     text = _col(c)
 
     def group(i: int) -> Column:
         return F.regexp_extract(text, _EVENT_TIME, i)
 
-    matched = text.rlike(_EVENT_TIME)
     month = F.array_position(F.array(*[F.lit(m) for m in FRENCH_MONTHS]), group(2))
     ts = F.try_make_timestamp_ntz(
         group(3).cast("int"), month.cast("int"), group(1).cast("int"),
         group(4).cast("int"), group(5).cast("int"), F.lit(0),
     )
-    return F.when(matched, ts)
+    return F.when(text.rlike(_EVENT_TIME), ts)
 
 
 _DURATION = r"^(\d{2}):([0-5]\d):([0-5]\d)\z"

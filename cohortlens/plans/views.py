@@ -10,13 +10,31 @@ from cohortlens.functions import parse_french_timestamp
 from cohortlens.functions.time import duration_seconds as seconds_of
 from cohortlens.operators import indicators as ind
 from cohortlens.operators import model, snapshots
-from cohortlens.sources.tables import read_table
+from cohortlens.session import shared_dir
+from cohortlens.sources.tables import read_table, spread
 
 
 def load_member_events(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The central fact for ``as_of`` from the tables under ``root``."""
-    return model.member_events(*[read_table(spark, root, n)
-                                 for n in ("activity_log", "members", "roster", "progression")], as_of)
+    events = spread(read_table(spark, root, "activity_log"))
+    return model.member_events(events, *[read_table(spark, root, n)
+                                         for n in ("members", "roster", "progression")], as_of)
+
+
+# Columns the calendar views and previous-event attribution read.
+CALENDAR_COLUMNS = ("full_name", "group_number", "timestamp_connexion", "action", "programme",
+                    "duree_action", "email_du_membre")
+
+
+def shared_member_events(spark: SparkSession, root: str, as_of=None,
+                         columns=CALENDAR_COLUMNS) -> DataFrame:
+    """The central fact narrowed to ``columns`` and checkpointed, for jobs that
+    read it several times (the member population, older history, the days in
+    range...). Without it each branch would scan, parse and join the event log
+    again. The checkpoint goes to the shared checkpoint folder, so it also
+    outlives a lost executor."""
+    shared_dir(spark)
+    return load_member_events(spark, root, as_of).select(*columns).checkpoint(eager=True)
 
 
 def cohort_averages(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +80,7 @@ def logins_per_day(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def logins_7d(spark: SparkSession, root: str, as_of=None, programme: str = DEFAULT_PROGRAMME) -> DataFrame:
     """Dense 7-day counts of logins that follow a programme event."""
-    return ind.logins_7d(load_member_events(spark, root, as_of), as_of, programme)
+    return ind.logins_7d(shared_member_events(spark, root, as_of), as_of, programme)
 
 
 def logins_31d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -83,13 +101,13 @@ def worked_days_ratio(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def attendance_calendar(spark: SparkSession, root: str, as_of=None,
                         programme: str = DEFAULT_PROGRAMME) -> DataFrame:
     """Dense 60-day attendance calendar."""
-    return ind.attendance_calendar(load_member_events(spark, root, as_of), as_of, programme)
+    return ind.attendance_calendar(shared_member_events(spark, root, as_of), as_of, programme)
 
 
 def attendance_calendar_with_lessons(spark: SparkSession, root: str, as_of=None,
                                      programme: str = DEFAULT_PROGRAMME) -> DataFrame:
     """Attendance calendar where lesson views count too."""
-    return ind.attendance_calendar_with_lessons(load_member_events(spark, root, as_of), as_of, programme)
+    return ind.attendance_calendar_with_lessons(shared_member_events(spark, root, as_of), as_of, programme)
 
 
 def progression_week_ago(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -31,8 +31,10 @@ def test_no_python_udf_and_no_cartesian_product(spark, data_dir, job):
 
 
 def test_event_scan_reads_only_needed_columns(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     df = views.logins_per_day(spark, os.path.join(data_dir, "sf0.001"))
     text = plan_text(df)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     scan = [line for line in text.splitlines() if "activity_log" in line and "FileScan" in line][0]
     assert "ip" not in scan.split("ReadSchema:")[1]
     assert "PushedFilters: [IsNotNull(export_date), LessThanOrEqual(export_date" in scan
