@@ -19,7 +19,7 @@ from cohortlens.config import DEFAULT_PROGRAMME, as_date
 from cohortlens.operators import audits, indicators, model, snapshots
 from cohortlens.session import new_run_dir
 from cohortlens.sources import exports, store
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_table, spread
 
 EXPORT_TABLES = ("activity_log", "members", "progression")
 # Archive names: the progress archive is the progression history.
@@ -176,7 +176,7 @@ def validate_event_export(spark: SparkSession, root: str, out: str | None = None
     """Quarantine unusable event rows with their reason and pass the others on:
     both are written under ``out``; the quarantine is returned."""
     out = (out or new_run_dir(spark, "validation")).rstrip("/")
-    accepted, rejected = audits.validate_event_export(read_table(spark, root, "activity_log"))
+    accepted, rejected = audits.validate_event_export(spread(read_table(spark, root, "activity_log")))
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
     accepted.write.mode("overwrite").parquet(f"{out}/accepted")
     return spark.read.parquet(f"{out}/quarantine")

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.config import DEFAULT_PROGRAMME
 from cohortlens.operators import audits, eventlog, indicators, lapse, model, reports, snapshots
 from cohortlens.plans.views import CALENDAR_COLUMNS, load_member_events, shared_member_events
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_table, spread
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name)
+    df = read_table(spark, root, name)
+    # The event log carries per-row parsing; spread it when it scans in few splits.
+    return spread(df) if name == "activity_log" else df
 
 
 # --- engagement page ---------------------------------------------------------

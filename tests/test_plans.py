@@ -30,14 +30,18 @@ def test_no_python_udf_and_no_cartesian_product(spark, data_dir, job):
         assert forbidden not in text, forbidden
 
 
+def formatted(df):
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def test_event_scan_reads_only_needed_columns(spark, data_dir):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     df = views.logins_per_day(spark, os.path.join(data_dir, "sf0.001"))
-    text = plan_text(df)
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
-    scan = [line for line in text.splitlines() if "activity_log" in line and "FileScan" in line][0]
-    assert "ip" not in scan.split("ReadSchema:")[1]
-    assert "PushedFilters: [IsNotNull(export_date), LessThanOrEqual(export_date" in scan
+    sections = formatted(df).split("\n\n")
+    scan = [s for s in sections if "Scan parquet" in s and "activity_log" in s][0]
+    read_schema = [line for line in scan.splitlines() if line.startswith("ReadSchema:")][0]
+    pushed = [line for line in scan.splitlines() if line.startswith("PushedFilters:")][0]
+    assert "ip:" not in read_schema and "espace" not in read_schema
+    assert "LessThanOrEqual(export_date,2025-02-02)" in pushed
 
 
 def test_week_ago_copy_prunes_partitions(spark, data_dir, scratch):
