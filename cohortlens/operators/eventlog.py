@@ -165,6 +165,41 @@ def first_week_engagement(activity_log: DataFrame, roster: DataFrame, days: int
         F.avg(F.when(F.col("_logins") > 0, 1.0).otherwise(0.0)).alias("active_share"))
 
 
+def cohort_retention_curve(activity_log: DataFrame, roster: DataFrame, as_of=None,
+                           weeks=(1, 2, 4, 8)) -> DataFrame:
+    """Per cohort and week after access: of the members whose week ``k`` (days
+    ``7k`` … ``7k + 6`` after their first access date) has ended by ``as_of``,
+    how many logged in during it.
+
+    Members are the distinct (email, cohort) pairs of the roster with an email
+    and an access date. Logins are the events exported by ``as_of`` with a
+    trimmed ``Connexion`` action and a readable time, reduced first to one row
+    per (email, day), so the join on email meets at most one row per active day.
+    """
+    d = as_date(as_of)
+    members = (roster.where(F.col("email").isNotNull() & F.col("date_acces").isNotNull())
+               .groupBy("email", F.col("numero_groupe").alias("group_number"))
+               .agg(F.min("date_acces").alias("_start")))
+    week_list = F.array(*[F.lit(k) for k in weeks])
+    ended = F.filter(week_list, lambda k: F.date_add(F.col("_start"), k * 7 + 6) <= F.lit(d))
+    eligible = members.select("email", "group_number", F.explode(ended).alias("week"))
+    ev = timed_events(activity_log.where(F.col("export_date") <= F.lit(d)))
+    days = (ev.where(is_login("action") & F.col("event_time").isNotNull())
+            .select(F.col("email_du_membre").alias("email"), F.to_date("event_time").alias("_day")).distinct())
+    active_weeks = (members.join(days, "email")
+                    .select("email", "group_number",
+                            F.floor(F.datediff("_day", "_start") / F.lit(7)).cast("int").alias("week"))
+                    .distinct())
+    active = active_weeks.select(F.col("email").alias("_email"), F.col("group_number").alias("_group"),
+                                 F.col("week").alias("_week"), F.lit(1).alias("_active"))
+    same = ((eligible["email"] == active["_email"]) & (eligible["week"] == active["_week"])
+            & eligible["group_number"].eqNullSafe(active["_group"]))   # the NULL cohort is a cohort too
+    flagged = eligible.join(active, same, "left")
+    return (flagged.groupBy("group_number", "week")
+            .agg(F.count("*").alias("eligible"), F.count("_active").alias("retained"))
+            .withColumn("retention", F.col("retained") / F.col("eligible")))
+
+
 # --- approximate sketches ----------------------------------------------------
 
 def approx_daily_active_learners(activity_log: DataFrame, rsd: float = 0.01) -> DataFrame:

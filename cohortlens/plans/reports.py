@@ -197,6 +197,11 @@ def first_week_engagement(spark: SparkSession, root: str) -> DataFrame:
     return eventlog.first_week_engagement(_t(spark, root, "activity_log"), _t(spark, root, "roster"))
 
 
+def cohort_retention_curve(spark: SparkSession, root: str, as_of=None, weeks=(1, 2, 4, 8)) -> DataFrame:
+    """Share of each cohort still logging in 1, 2, 4 and 8 weeks after access."""
+    return eventlog.cohort_retention_curve(_t(spark, root, "activity_log"), _t(spark, root, "roster"), as_of, weeks)
+
+
 def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Exact repeated rows per export file."""
     return eventlog.duplicate_event_report(_t(spark, root, "activity_log"))

@@ -314,3 +314,19 @@ SELECT p.email, p.group_number, p.full_name, q.last_event,
        CAST(date_diff('day', q.last_event, {D}) AS INTEGER) AS days_idle
 FROM p LEFT JOIN q ON p.email = q.email
 WHERE q.last_event IS NULL OR date_diff('day', q.last_event, {D}) > 4"""
+
+COHORT_RETENTION_CURVE = f"""
+WITH m AS (SELECT email, numero_groupe AS group_number, min(date_acces) AS start FROM roster
+           WHERE email IS NOT NULL AND date_acces IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT * FROM (VALUES (1), (2), (4), (8)) t(week)),
+e AS (SELECT m.email, m.group_number, m.start, w.week FROM m, w WHERE m.start + (7 * w.week + 6) <= {D}),
+l AS (SELECT email_du_membre, CAST({ts_sql('fait_le')} AS DATE) AS day FROM activity_log
+      WHERE export_date <= {D} AND {login_sql()} AND {ts_sql('fait_le')} IS NOT NULL)
+SELECT e.group_number, e.week, count(*) AS eligible,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM l WHERE l.email_du_membre = e.email
+                                      AND l.day BETWEEN e.start + 7 * e.week AND e.start + 7 * e.week + 6))
+         AS retained,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM l WHERE l.email_du_membre = e.email
+                                      AND l.day BETWEEN e.start + 7 * e.week AND e.start + 7 * e.week + 6))
+         / count(*) AS retention
+FROM e GROUP BY 1, 2"""
