@@ -8,7 +8,7 @@ fact; rows whose time is unreadable are left out where a date is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import LESSON_VIEW_PREFIX, as_date
@@ -200,6 +200,41 @@ def cohort_retention_curve(activity_log: DataFrame, roster: DataFrame, as_of=Non
             .withColumn("retention", F.col("retained") / F.col("eligible")))
 
 
+def _chapter(c) -> Column:
+    """Chapter of the first ``digits.digits`` in the text, as a long; NULL when absent."""
+    return F.split(F.regexp_substr(c, F.lit(r"\d+\.\d+")), r"\.").getItem(0).cast("decimal(38,0)").cast("long")
+
+
+def lesson_funnel(activity_log: DataFrame, curriculum: DataFrame, as_of=None) -> DataFrame:
+    """Per programme and chapter: ``viewers`` (distinct emails that viewed a lesson
+    of the chapter) and ``reached`` (distinct emails whose furthest viewed
+    chapter in the programme is this one or later), to see where learners stop.
+
+    Chapters are those of the curriculum and those viewed. Each member's
+    furthest chapter is a partial ``max``; the funnel is then a running sum over
+    the programme's few chapter rows, so no member is ever compared with every
+    chapter.
+    """
+    d = as_date(as_of)
+    views = (activity_log.where((F.col("export_date") <= F.lit(d)) & F.col("action").startswith(LESSON_VIEW_PREFIX)
+                                & F.col("email_du_membre").isNotNull() & F.col("programme").isNotNull())
+             .select("programme", F.col("email_du_membre").alias("email"), _chapter(F.col("action")).alias("chapter"))
+             .where(F.col("chapter").isNotNull()))
+    furthest = (views.groupBy("programme", "email").agg(F.max("chapter").alias("chapter"))
+                .groupBy("programme", "chapter").agg(F.count("*").alias("_n")))
+    viewers = views.groupBy("programme", "chapter").agg(F.count_distinct("email").alias("viewers"))
+    planned = (curriculum.select("programme", _chapter(F.col("lesson")).alias("chapter"))
+               .where(F.col("chapter").isNotNull()).distinct())
+    chapters = planned.unionByName(viewers.select("programme", "chapter")).distinct()
+    later_first = (Window.partitionBy("programme").orderBy(F.col("chapter").desc())
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (chapters.join(furthest, ["programme", "chapter"], "left")
+            .join(viewers, ["programme", "chapter"], "left")
+            .select("programme", "chapter",
+                    F.coalesce("viewers", F.lit(0)).cast("long").alias("viewers"),
+                    F.sum(F.coalesce("_n", F.lit(0))).over(later_first).cast("long").alias("reached")))
+
+
 # --- approximate sketches ----------------------------------------------------
 
 def approx_daily_active_learners(activity_log: DataFrame, rsd: float = 0.01) -> DataFrame:

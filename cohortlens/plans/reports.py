@@ -202,6 +202,11 @@ def cohort_retention_curve(spark: SparkSession, root: str, as_of=None, weeks=(1,
     return eventlog.cohort_retention_curve(_t(spark, root, "activity_log"), _t(spark, root, "roster"), as_of, weeks)
 
 
+def lesson_funnel(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Members reaching each chapter of each programme, beside its viewers."""
+    return eventlog.lesson_funnel(_t(spark, root, "activity_log"), _t(spark, root, "curriculum"), as_of)
+
+
 def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Exact repeated rows per export file."""
     return eventlog.duplicate_event_report(_t(spark, root, "activity_log"))

@@ -330,3 +330,19 @@ SELECT e.group_number, e.week, count(*) AS eligible,
                                       AND l.day BETWEEN e.start + 7 * e.week AND e.start + 7 * e.week + 6))
          / count(*) AS retention
 FROM e GROUP BY 1, 2"""
+
+_CHAPTER = r"CAST(split_part(nullif(regexp_extract({c}, '\d+\.\d+'), ''), '.', 1) AS BIGINT)"
+
+LESSON_FUNNEL = f"""
+WITH v AS (SELECT programme, email_du_membre AS email, {_CHAPTER.format(c='action')} AS chapter FROM activity_log
+           WHERE export_date <= {D} AND starts_with(action, 'Consultation de la leçon')
+             AND email_du_membre IS NOT NULL AND programme IS NOT NULL),
+v2 AS (SELECT * FROM v WHERE chapter IS NOT NULL),
+top AS (SELECT programme, email, max(chapter) AS top FROM v2 GROUP BY 1, 2),
+ch AS (SELECT DISTINCT programme, {_CHAPTER.format(c='lesson')} AS chapter FROM curriculum
+       WHERE {_CHAPTER.format(c='lesson')} IS NOT NULL
+       UNION SELECT DISTINCT programme, chapter FROM v2)
+SELECT ch.programme, ch.chapter,
+       (SELECT count(DISTINCT email) FROM v2 WHERE v2.programme = ch.programme AND v2.chapter = ch.chapter) AS viewers,
+       (SELECT count(*) FROM top WHERE top.programme = ch.programme AND top.top >= ch.chapter) AS reached
+FROM ch"""
