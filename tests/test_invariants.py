@@ -12,7 +12,9 @@ from cohortlens.plans.views import load_member_events
 
 @pytest.fixture(scope="module")
 def me(spark, data_dir):
-    return load_member_events(spark, os.path.join(data_dir, "sf0.001")).cache()
+    cached = load_member_events(spark, os.path.join(data_dir, "sf0.001")).cache()
+    yield cached
+    cached.unpersist()
 
 
 def test_grids_are_members_times_days(me):

@@ -35,6 +35,7 @@ def formatted(df):
 
 
 def test_event_scan_reads_only_needed_columns(spark, data_dir):
+    spark.catalog.clearCache()  # a cached central fact would stand in for the scan
     df = views.logins_per_day(spark, os.path.join(data_dir, "sf0.001"))
     sections = formatted(df).split("\n\n")
     scan = [s for s in sections if "Scan parquet" in s and "activity_log" in s][0]
