@@ -59,3 +59,14 @@ def test_dashboard_reuses_stored_central_fact(spark, data_dir, scratch):
     counts = refresh.dashboard_refresh(spark, os.path.join(data_dir, "sf0.001"), out=scratch)
     assert counts.count() == 14
     assert spark.table("member_activity").count() >= 0
+
+
+def test_latest_row_per_member_is_a_partial_aggregate(spark, data_dir):
+    text = formatted(views.member_activity(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Window" not in text
+    assert "partial_max" in text
+
+
+def test_sessions_merge_inside_tasks_before_the_shuffle(spark, data_dir):
+    text = formatted(reports.session_reconstruction(spark, os.path.join(data_dir, "sf0.001")))
+    assert text.count("MergingSessions") >= 2
