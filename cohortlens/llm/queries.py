@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import toxicity
+from cohortlens.llm import secrets, toxicity
+from cohortlens.llm.ann import nearest_neighbours
 from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.neardup import near_duplicates
 from cohortlens.llm.packing import pack, pieces
 from cohortlens.llm.pii import KINDS, fit_judge, personal_data
 from cohortlens.llm.text import span_list, word_count
+from cohortlens.llm.topk import exact_top_k
 from cohortlens.sources.tables import read_table
 
 
@@ -57,3 +59,21 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select("document.doc_id", *(
         F.size(F.filter("spans", lambda s: s["strict"] & (s["kind"] == k))).cast("long").alias(f"n_{k}") for k in KINDS),
         F.sha2(span_list(strict), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of the strict matches, and all spans."""
+    found = secrets.find_secrets(read_table(spark, root, "documents").select("doc_id", "text"), F.col("text"))
+    return found.select("document.doc_id", *(
+        F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS),
+        F.sha2(span_list(F.filter("spans", lambda s: s["strict"])), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def approximate_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every 20th embedding, found through probed lists."""
+    return nearest_neighbours(read_table(spark, root, "embeddings"), "embedding", F.col("vec_id") % 20 == 0, k=20)
+
+
+def exact_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 vectors with the highest integer inner product for every 50th embedding."""
+    return exact_top_k(read_table(spark, root, "embeddings"), "embedding", F.col("vec_id") % 50 == 0, k=5)
