@@ -14,7 +14,9 @@ from cohortlens.llm.neardup import near_duplicates
 from cohortlens.llm.packing import pack, pieces
 from cohortlens.llm.pii import KINDS, fit_judge, personal_data
 from cohortlens.llm.text import span_list, word_count
+from cohortlens.llm.tokenfiles import read_token_files, write_token_files
 from cohortlens.llm.topk import exact_top_k
+from cohortlens.session import new_run_dir
 from cohortlens.sources.tables import read_table
 
 
@@ -77,3 +79,11 @@ def approximate_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def exact_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 5 vectors with the highest integer inner product for every 50th embedding."""
     return exact_top_k(read_table(spark, root, "embeddings"), "embedding", F.col("vec_id") % 50 == 0, k=5)
+
+
+def token_files(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Write every document's ids to compressed files in id order, and describe what they hold."""
+    path = new_run_dir(spark, "token-files")
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_files(read_table(spark, root, "documents"), path, vocabulary)
+    return read_token_files(spark, path)

@@ -9,9 +9,9 @@ from __future__ import annotations
 import base64
 import json
 import unicodedata
+from array import array
 from functools import lru_cache
 
-import numpy as np
 import regex
 import tiktoken
 
@@ -67,17 +67,20 @@ class WordEncoder:
         return plain
 
     def _word(self, word: str) -> bytes:
-        if self.END in word:  # a real zero byte would look like an end
-            ids = self._plain().encode(word, add_special_tokens=False).ids
+        if word[-1] in ",." and word[:-1].isalpha():  # most new words are known ones before a comma or full stop
+            found = (self._known.get(word[:-1]) or self._word(word[:-1])) + (self._known.get(word[-1]) or self._word(word[-1]))
+        elif self.END in word:  # a real zero byte would look like an end
+            found = array("H", self._plain().encode(word, add_special_tokens=False).ids).tobytes()
         else:
-            ids = self._encoding.encode_ordinary("".join(x + self.END for x in WORD_PATTERN.findall(word)))
+            pieces = (word,) if word.isalpha() else WORD_PATTERN.findall(word)
+            found = array("H", self._encoding.encode_ordinary("".join(x + self.END for x in pieces))).tobytes()
         if len(self._known) >= self._remembered:
             self._known.clear()
-        found = self._known[word] = np.array(ids, dtype="<u2").tobytes()
+        self._known[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian 16-bit numbers."""
+        """The ids of ``text`` as 16-bit numbers."""
         known, other = self._known, self._word
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return b"".join([known.get(word) or other(word) for word in text.split(" ") if word])
