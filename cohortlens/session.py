@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,9 +17,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # Merge sessions inside each task before the shuffle, so one very active
-    # account ships its sessions, not its events.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.ui.enabled": "false",
@@ -46,27 +44,25 @@ def build_session(master: str | None = None, app_name: str = "cohortlens",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster-wide folder for checkpoints and intermediate tables.
+    """Return the folder for checkpoints and intermediate tables.
 
-    It is the session's ``spark.checkpoint.dir`` (or the checkpoint folder set on
-    the context). When neither is set, a ``_cohortlens`` folder inside the
-    session's warehouse is used and registered as the checkpoint folder, so
-    executors on every host see the same place.
+    It is the session's ``spark.checkpoint.dir``, or else the checkpoint folder
+    set on the context. In local mode, where one machine does all the work, a
+    missing folder is replaced with a fresh temporary one; on a cluster it is an
+    error, and so is a folder that only one machine can see.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    local = context.master.split("[")[0] == "local"
+    value = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not value:
-        try:
-            value = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no context
-            value = None
-    if not value:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        value = warehouse.rstrip("/") + "/_cohortlens"
-        try:
-            spark.sparkContext.setCheckpointDir(value)
-        except Exception:
-            pass
-        spark.conf.set("spark.checkpoint.dir", value)
+        if not local:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        value = tempfile.mkdtemp(prefix="cohortlens-")
+    if not local and re.match(r"(file:/*)?/(tmp|var/tmp)(/|$)", value) and not context.master.startswith("local-cluster"):
+        raise RuntimeError(f"spark.checkpoint.dir is {value}, a folder of one machine; "
+                           "name one that every executor can reach")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(value)
     return value
 
 
@@ -74,12 +70,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under :func:`shared_dir` for one run of a job."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or ``None`` for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):] if not path.startswith("file://") else path[len("file://"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
