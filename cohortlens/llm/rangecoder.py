@@ -38,7 +38,7 @@ class _Mixer:
         self.predict()
 
     def predict(self) -> None:
-        self.said = [table[at] for table, at in zip(self.tables, self.at, strict=True)]
+        self.said = [table[at].astype(np.int64) for table, at in zip(self.tables, self.at, strict=True)]
         units = [1 + (right * 30 >> 15) for right in self.right]
         self.rest = (1 << WEIGHTS) - units[0] - units[1]
         self.mass = [u << LEVELS for u in units]
