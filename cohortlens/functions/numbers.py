@@ -12,8 +12,8 @@ def _col(c) -> Column:
 
 def leading_integer(c, dtype: str = "decimal(38,9)") -> Column:
     """Leading digits of the text (``'12.57 h'`` gives 12); ``NULL`` when the text
-    does not start with a digit."""
-    return F.regexp_substr(_col(c), F.lit(r"^\d+")).cast(dtype)
+    does not start with a digit or the number does not fit ``dtype``."""
+    return F.regexp_substr(_col(c), F.lit(r"^\d+")).try_cast(dtype)
 
 
 def first_decimal_hours(c, default_zero: bool = True) -> Column:

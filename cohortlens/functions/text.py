@@ -13,11 +13,11 @@ def _col(c) -> Column:
 
 
 def trim_ws(c) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks).
+    """Remove leading and trailing white space of any kind, no-break spaces included.
 
     ``F.trim`` only strips spaces, while logins also arrive as ``"Connexion\\t"``.
     """
-    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")
 
 
 def normalise_email(c) -> Column:

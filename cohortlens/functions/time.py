@@ -79,8 +79,3 @@ def week_label(c) -> Column:
 def week_start(c) -> Column:
     """The Monday on or before the date."""
     return F.date_trunc("week", _col(c)).cast("date")
-
-
-def day_of(c) -> Column:
-    """Calendar day of a timestamp."""
-    return F.to_date(_col(c))

@@ -78,17 +78,19 @@ def session_reconstruction(activity_log: DataFrame, gap_minutes: int = 30) -> Da
     """Sessions per email: runs of events with no gap over ``gap_minutes``.
 
     Rows equal in every column but ``export_date`` are one event (the same event
-    re-delivered by a later export). ``session_window`` merges sessions inside
-    each task before the shuffle, so a very active account does not funnel its
-    events into one task.
+    re-delivered by a later export). Events are first counted by minute, the
+    precision of their times, inside each task; so a very active account brings
+    one row for each of its minutes to the task that builds its sessions.
     """
     ev = (timed_events(activity_log)
           .where(F.col("email_du_membre").isNotNull() & F.col("event_time").isNotNull())
           .dropDuplicates(list(EVENT_COLUMNS)))
-    sessions = ev.groupBy("email_du_membre", F.session_window("event_time", f"{gap_minutes} minutes").alias("_s"))
+    minutes = ev.groupBy("email_du_membre", "event_time").agg(
+        F.count("*").alias("events"), F.count_if(is_login("action")).alias("logins"))
+    sessions = minutes.groupBy("email_du_membre", F.session_window("event_time", f"{gap_minutes} minutes").alias("_s"))
     return sessions.agg(
         F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
-        F.count("*").alias("events"), F.count_if(is_login("action")).alias("logins"),
+        F.sum("events").alias("events"), F.sum("logins").alias("logins"),
     ).drop("_s")
 
 

@@ -240,3 +240,14 @@ __all__ = [
     "lesson_progress", "logins_31d", "logins_7d", "logins_per_day", "member_activity",
     "member_pairs", "weekly_login_rate", "worked_days_ratio", "EVENT_ORDER",
 ]
+
+
+def attendance_pivot(calendar: DataFrame, as_of=None, days: int = 31) -> DataFrame:
+    """The attendance calendar as a table: members down, the ``days`` days before
+    ``as_of`` across (columns named by date), 1 where the member came. The dates are
+    given to the pivot, so it needs no pass over the data to find them."""
+    last = as_date(as_of)
+    dates = [(last - _dt.timedelta(days=n)).isoformat() for n in range(days, 0, -1)]
+    return (calendar.withColumn("date", F.col("date").cast("string"))
+            .groupBy("full_name", "group_number").pivot("date", dates)
+            .agg(F.max("binary_connexion").cast("int")).fillna(0, dates))

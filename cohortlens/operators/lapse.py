@@ -52,10 +52,12 @@ def lapse_examples(activity_log: DataFrame, members: DataFrame, roster: DataFram
     window: the ``FEATURES`` and ``future_logins`` (logins in the horizon)."""
     ts = parse_french_timestamp("fait_le")
     ev = activity_log.where(F.col("email_du_membre").isNotNull() & ts.isNotNull())
-    daily = ev.groupBy(F.col("email_du_membre").alias("email"), F.to_date(ts).alias("day")).agg(
+    daily = ev.groupBy(F.col("email_du_membre").alias("email"), F.to_date(ts).alias("day"), "export_date").agg(
         F.count_if(is_login("action")).alias("logins"), F.count("*").alias("events"),
         F.coalesce(F.sum(duration_seconds("duree_action")), F.lit(0)).alias("seconds"))
     past = (daily.withColumn("cutoff", F.explode(_covering(F.col("day"), cutoffs, 0, lookback)))
+            .where(F.col("export_date") <= F.col("cutoff"))  # later exports were not known yet
+            .groupBy("email", "day", "cutoff").agg(*(F.sum(c).alias(c) for c in ("logins", "events", "seconds")))
             .withColumn("age", F.datediff("cutoff", "day")))
     recent = past.groupBy("email", "cutoff").agg(
         F.sum(F.when(F.col("age") < 7, F.col("logins"))).alias("logins_7d"),
@@ -116,10 +118,12 @@ def fit_lapse_model(examples: DataFrame, reg_param: float = 0.01):
 
 def lapse_risk_model(activity_log: DataFrame, members: DataFrame, roster: DataFrame, history: DataFrame,
                      as_of=None, horizon: int = 14, lookback: int = 28, step: int = 7,
-                     first_day: _dt.date = _dt.date(2024, 9, 2),
+                     first_day: _dt.date | None = None,
                      validate: bool = False) -> tuple[DataFrame, DataFrame | None]:
     """Train on past weekly cutoffs and score members active at ``as_of``.
 
+    Cutoffs start ``lookback`` days after ``first_day``, by default the log's first export.
+
     Returns ``(scores, validation)``: scores per email at ``as_of`` with the
     features and ``lapse_probability``; with ``validate``, validation holds the
     held-out area under the ROC curve on the latest labelled cutoff (from a
@@ -133,6 +137,8 @@ def lapse_risk_model(activity_log: DataFrame, members: DataFrame, roster: DataFr
     from pyspark.ml.functions import vector_to_array
 
     d = as_date(as_of)
+    activity_log = activity_log.where(F.col("export_date") <= F.lit(d))
+    first_day = first_day or activity_log.agg(F.min("export_date")).first()[0] or d
     cutoffs = weekly_cutoffs(first_day, d, lookback, step)
     examples = lapse_examples(activity_log, members, roster, history, cutoffs, lookback, horizon)
     spark = examples.sparkSession

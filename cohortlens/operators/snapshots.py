@@ -73,8 +73,10 @@ def last_update(manifest: DataFrame) -> DataFrame:
 
 def distinct_copies(history: DataFrame) -> DataFrame:
     """The archive with exact repeated rows counted once (rows equal in email and
-    snapshot_date are copies, so one row per (email, snapshot_date) remains)."""
-    return history.dropDuplicates(["email", "snapshot_date"])
+    snapshot_date are copies, so one row per (email, snapshot_date) remains).
+
+    Rows are dealt out by email alone, which also serves windows over a member's copies."""
+    return history.repartition("email").dropDuplicates(["email", "snapshot_date"])
 
 
 def progression_deltas(history: DataFrame) -> DataFrame:

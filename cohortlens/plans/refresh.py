@@ -19,7 +19,7 @@ from cohortlens.config import DEFAULT_PROGRAMME, as_date
 from cohortlens.operators import audits, indicators, model, snapshots
 from cohortlens.session import new_run_dir
 from cohortlens.sources import exports, store
-from cohortlens.sources.tables import read_table, spread
+from cohortlens.sources.tables import read_table, register_views
 
 EXPORT_TABLES = ("activity_log", "members", "progression")
 # Archive names: the progress archive is the progression history.
@@ -132,13 +132,14 @@ def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None, as
                       programme: str = DEFAULT_PROGRAMME) -> DataFrame:
     """Compute every dashboard view for one as-of date and programme, save each
     as a Parquet table under ``out`` (a fresh folder in the shared work folder
-    by default) and register it as a temporary view of the same name.
+    by default) and register it as a temporary view of the same name, beside the tables themselves.
 
     The central fact is written once and read back, so the thirteen views that
     use it start from stored rows instead of re-joining the event log.
     Returns (``view_name``, ``row_count``) per view.
     """
     out = (out or new_run_dir(spark, "dashboard")).rstrip("/")
+    register_views(spark, root)
     t = {n: read_table(spark, root, n) for n in
          ("activity_log", "members", "roster", "progression", "progression_history", "curriculum", "manifest")}
     averages = model.cohort_averages(t["progression"], t["roster"])
@@ -176,7 +177,7 @@ def validate_event_export(spark: SparkSession, root: str, out: str | None = None
     """Quarantine unusable event rows with their reason and pass the others on:
     both are written under ``out``; the quarantine is returned."""
     out = (out or new_run_dir(spark, "validation")).rstrip("/")
-    accepted, rejected = audits.validate_event_export(spread(read_table(spark, root, "activity_log")))
+    accepted, rejected = audits.validate_event_export(read_table(spark, root, "activity_log"))
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
     accepted.write.mode("overwrite").parquet(f"{out}/accepted")
     return spark.read.parquet(f"{out}/quarantine")

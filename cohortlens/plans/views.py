@@ -11,12 +11,12 @@ from cohortlens.functions.time import duration_seconds as seconds_of
 from cohortlens.operators import indicators as ind
 from cohortlens.operators import model, snapshots
 from cohortlens.session import shared_dir
-from cohortlens.sources.tables import read_table, spread
+from cohortlens.sources.tables import read_table
 
 
 def load_member_events(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The central fact for ``as_of`` from the tables under ``root``."""
-    events = spread(read_table(spark, root, "activity_log"))
+    events = read_table(spark, root, "activity_log")
     return model.member_events(events, *[read_table(spark, root, n)
                                          for n in ("members", "roster", "progression")], as_of)
 
@@ -104,6 +104,12 @@ def attendance_calendar(spark: SparkSession, root: str, as_of=None,
     return ind.attendance_calendar(shared_member_events(spark, root, as_of), as_of, programme)
 
 
+def attendance_pivot(spark: SparkSession, root: str, as_of=None, days: int = 31,
+                     programme: str = DEFAULT_PROGRAMME) -> DataFrame:
+    """One row per member with a 0/1 column for each of the last ``days`` days."""
+    return ind.attendance_pivot(attendance_calendar(spark, root, as_of, programme), as_of, days)
+
+
 def attendance_calendar_with_lessons(spark: SparkSession, root: str, as_of=None,
                                      programme: str = DEFAULT_PROGRAMME) -> DataFrame:
     """Attendance calendar where lesson views count too."""

@@ -14,30 +14,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    A large table stored in a few big files (or few row groups) scans in a
-    handful of tasks, and the per-row parsing above it would too. The split
-    count is known at planning time, so on a cluster reading many files this
-    adds nothing; otherwise a round-robin repartition follows the scan, with
-    filters and column pruning still applied below it.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
-    except Exception:  # sessions without an RDD layer
-        pass
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet`` (a file or a folder,
     partitioned or not). Filters and projections on the result reach the scan."""
     return spark.read.parquet(table_path(root, name))
 
 
+def register_views(spark: SparkSession, root: str, names=TABLE_NAMES) -> None:
+    """Make the tables under ``root`` readable by name in SQL."""
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+
+
 def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     """Several tables at once, keyed by name."""
     return {n: read_table(spark, root, n) for n in (names or TABLE_NAMES)}

@@ -58,7 +58,8 @@ def test_week_ago_copy_prunes_partitions(spark, data_dir, scratch):
 def test_dashboard_reuses_stored_central_fact(spark, data_dir, scratch):
     counts = refresh.dashboard_refresh(spark, os.path.join(data_dir, "sf0.001"), out=scratch)
     assert counts.count() == 14
-    assert spark.table("member_activity").count() >= 0
+    assert spark.table("member_activity").count() == spark.read.parquet(f"{scratch}/member_activity").count() > 0
+    assert spark.sql("SELECT count(*) FROM activity_log").first()[0] > 0
 
 
 def test_latest_row_per_member_is_a_partial_aggregate(spark, data_dir):
@@ -67,6 +68,12 @@ def test_latest_row_per_member_is_a_partial_aggregate(spark, data_dir):
     assert "partial_max" in text
 
 
-def test_sessions_merge_inside_tasks_before_the_shuffle(spark, data_dir):
-    text = formatted(reports.session_reconstruction(spark, os.path.join(data_dir, "sf0.001")))
-    assert text.count("MergingSessions") >= 2
+def test_events_are_counted_by_minute_before_sessions(spark, data_dir):
+    nodes = plan_text(reports.session_reconstruction(spark, os.path.join(data_dir, "sf0.001"))).splitlines()
+    sessions = next(i for i, line in enumerate(nodes) if "MergingSessions" in line)
+    assert any("partial_count" in line and "event_time" in line for line in nodes[sessions:])
+
+
+@pytest.mark.parametrize("job", [views.member_activity, reports.login_streaks, reports.lesson_popularity])
+def test_no_round_robin_shuffle(spark, data_dir, job):
+    assert "RoundRobinPartitioning" not in plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
