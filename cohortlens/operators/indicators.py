@@ -19,7 +19,7 @@ from cohortlens.functions import (
 )
 from cohortlens.functions.time import week_label
 from cohortlens.operators.timeseries import (
-    EVENT_ORDER, day_range, dense_grid, latest_row, previous_event_hits,
+    EVENT_ORDER, day_range, dense_grid, latest_row, population, previous_event_hits,
 )
 
 _TIES = ("action", "programme", "duree_action", "email_du_membre", "group_number")
@@ -125,8 +125,8 @@ def _daily_logins(me: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
             .groupBy("full_name", day.alias("date")).agg(F.count("*").alias("_n")))
 
 
-def _dense_counts(me: DataFrame, daily: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
-    grid = dense_grid(member_pairs(me), start, end)
+def _dense_counts(pairs: DataFrame, daily: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    grid = dense_grid(pairs, start, end)
     total = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
     return (grid.join(daily, ["full_name", "date"], "left")
             .select("full_name", "group_number", "date", total.alias("total_connexions"),
@@ -139,7 +139,7 @@ def logins_31d(me: DataFrame, as_of=None, days: int = 31) -> DataFrame:
     NULL name gets its rows with a NULL date."""
     d = as_date(as_of)
     start, end = _days(d, days), _days(d, 1)
-    return _dense_counts(me, _daily_logins(me, start, end), start, end)
+    return _dense_counts(member_pairs(me), _daily_logins(me, start, end), start, end)
 
 
 def _previous_in_programme(programme: str, timed: bool):
@@ -156,10 +156,10 @@ def logins_7d(me: DataFrame, as_of=None, programme: str = DEFAULT_PROGRAMME, day
     event (of any kind or age, same name) was in ``programme``."""
     d = as_date(as_of)
     start, end = _days(d, days), _days(d, 1)
-    hits = previous_event_hits(me, start, end, is_login("action"),
+    members = population(me, start)
+    hits = previous_event_hits(me, members, start, end, is_login("action"),
                                _previous_in_programme(programme, timed=False))
-    daily = hits.groupBy("full_name", "date").agg(F.count("*").alias("_n"))
-    return _dense_counts(me, daily, start, end)
+    return _dense_counts(members, hits.withColumnRenamed("hits", "_n"), start, end)
 
 
 def weekly_login_rate(me: DataFrame, as_of=None, days: int = 60) -> DataFrame:
@@ -213,10 +213,10 @@ def attendance_calendar(me: DataFrame, as_of=None, programme: str = DEFAULT_PROG
     counted = is_login("action")
     if with_lessons:
         counted = counted | is_lesson_view("action", trimmed=True)
-    hits = (previous_event_hits(me, start, end, counted, _previous_in_programme(programme, timed=True))
-            .select("full_name", "date").distinct().withColumn("_hit", F.lit(1)))
-    grid = dense_grid(member_pairs(me), start, end, null_name_date=not with_lessons)
-    flag = F.coalesce(F.col("_hit"), F.lit(0)).cast("long")
+    members = population(me, start)
+    hits = previous_event_hits(me, members, start, end, counted, _previous_in_programme(programme, timed=True))
+    grid = dense_grid(members, start, end, null_name_date=not with_lessons)
+    flag = F.col("hits").isNotNull().cast("long")
     out = grid.join(hits, ["full_name", "date"], "left").withColumn("binary_connexion", flag)
     percent = F.col("binary_connexion") / F.lit(31.0)
     if not with_lessons:

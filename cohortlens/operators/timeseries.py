@@ -4,7 +4,7 @@ member-by-day grids, previous-event attribution, runs of days and sessions.
 All of them are written to stay correct and balanced when one key (a demo
 account, a large cohort) holds a large share of the rows: per-key "latest row"
 uses a partially aggregated ``max`` over a struct instead of a window, and the
-previous-event lookup only windows inside (member, day) buckets.
+previous-event lookup only windows inside (member, hour) buckets.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.session import shared_dir
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -68,50 +70,57 @@ EVENT_ORDER = ("timestamp_connexion", "action", "programme", "duree_action",
                "email_du_membre", "group_number")
 
 
-def previous_event_hits(events: DataFrame, start: _dt.date, end: _dt.date,
-                        counted: Column, previous_ok: Callable[[Column], Column],
-                        key: str = "full_name", order: Sequence[str] = EVENT_ORDER) -> DataFrame:
-    """Events dated ``start`` … ``end`` that satisfy ``counted`` and whose previous
-    event of the same ``key`` (any kind, any age) satisfies ``previous_ok``.
-
-    Events of a key are totally ordered by ``order`` ascending with NULLs first
-    (time first, so NULL times come before every dated event). ``previous_ok``
-    receives the previous event as a struct with the ``order`` fields.
+def population(events: DataFrame, start: _dt.date, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+    """The distinct (``full_name``, ``group_number``) of ``events``, each with its latest
+    event before ``start`` (struct ``earlier``; undated events come first, NULL if none).
 
-    Plan, balanced under skew:
+    One partial aggregate gives both, so history of any length is reduced where it is
+    read. The result has a row per member and is checkpointed: jobs use it twice.
+    """
+    old = F.col(order[0]).isNull() | (F.to_date(order[0]) < F.lit(start))
+    shared_dir(events.sparkSession)
+    return (events.groupBy("full_name", "group_number")
+            .agg(F.max(F.when(old, F.struct(*order))).alias("earlier")).checkpoint())
 
-    * the latest event before ``start`` per key is a partial ``max`` aggregate,
-      so history older than the range is reduced map-side to one row per key;
-    * inside the range, a ``lag`` runs per (key, day) bucket, and the first
-      event of each bucket looks up the last event of the key's previous busy
-      day (a window over the small per-(key, day) table) or the older history.
 
-    Returns the hit rows with ``key``, ``date`` and the ``order`` columns.
+def previous_event_hits(events: DataFrame, members: DataFrame, start: _dt.date, end: _dt.date,
+                        counted: Column, previous_ok: Callable[[Column], Column],
+                        order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+    """Per ``full_name`` and ``date`` from ``start`` to ``end``: the number of events
+    (``hits``) that satisfy ``counted`` and whose previous event of the same name (any
+    kind, any age) satisfies ``previous_ok``. Days without any are left out.
+
+    Events of a name are totally ordered by ``order`` ascending with NULLs first
+    (time first, so undated events come before every dated one). ``previous_ok``
+    receives the previous event as a struct with the ``order`` fields, and ``counted``
+    may use those fields only. ``members`` is the :func:`population` for ``start``.
+
+    Plan: repeated events are counted where they are read (each repeat follows its own
+    copy). The rest are put in order within an hour of a name; only the first and last
+    event of each hour, and the latest older event, are put in order over the whole
+    range. So no task sorts more of one busy account than an hour of different events.
     """
-    ev = events.where(F.col(key).isNotNull()).select(key, *order, counted.alias("_counted"))
-    ts = F.col(order[0])
-    ordered = F.struct(*[F.col(c) for c in order])
-    day = F.to_date(ts)
-
-    before = (ev.where(ts.isNull() | (day < F.lit(start)))
-              .groupBy(key).agg(F.max(ordered).alias("_prior")))
-    inside = ev.where(day.between(F.lit(start), F.lit(end))).withColumn("date", day)
-
-    last_per_day = inside.groupBy(key, "date").agg(F.max(ordered).alias("_last"))
-    by_day = Window.partitionBy(key).orderBy("date")
-    boundary = (last_per_day
-                .withColumn("_prev_day_last", F.lag("_last").over(by_day))
-                .join(before, key, "left")
-                .select(key, "date", F.coalesce("_prev_day_last", "_prior").alias("_boundary")))
-
-    in_bucket = Window.partitionBy(key, "date").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    prev_in_bucket = F.lag(ordered).over(in_bucket)
-    scored = (inside
-              .withColumn("_prev_in_bucket", prev_in_bucket)
-              .where("_counted")
-              .join(boundary, [key, "date"], "left")
-              .withColumn("_prev", F.coalesce("_prev_in_bucket", "_boundary")))
-    return scored.where(F.coalesce(previous_ok(F.col("_prev")), F.lit(False))).select(key, "date", *order)
+    time = F.col(order[0])
+    events = (events.where(F.col("full_name").isNotNull() & F.to_date(time).between(F.lit(start), F.lit(end)))
+              .groupBy("full_name", *order).agg(F.count("*").alias("copies")))
+    older = (members.where(F.col("full_name").isNotNull() & F.col("earlier").isNotNull())
+             .select("full_name", "earlier.*", F.lit(0).cast("long").alias("copies")))
+    ascending = [F.col(c).asc_nulls_first() for c in order]
+    hour = F.date_trunc("hour", time)
+    in_hour = Window.partitionBy("full_name", hour).orderBy(*ascending)
+    inner = F.col("before").isNotNull() & F.col("after").isNotNull()
+    across = Window.partitionBy("full_name", F.when(inner, hour)).orderBy(*ascending)
+
+    def passes(event: Column) -> Column:
+        return F.coalesce(previous_ok(event), F.lit(False)).cast("long")
+
+    return (events.unionByName(older).withColumn("event", F.struct(*order))
+            .withColumns({"before": F.lag("event").over(in_hour), "after": F.lead("event").over(in_hour)})
+            .withColumn("previous", F.coalesce("before", F.lag("event").over(across)))
+            .where((F.col("copies") > 0) & counted)
+            .groupBy("full_name", F.to_date(time).alias("date"))
+            .agg(F.sum(passes(F.col("previous")) + (F.col("copies") - 1) * passes(F.col("event"))).alias("hits"))
+            .where("hits > 0"))
 
 
 def longest_runs(days: DataFrame, key: str, date_col: str = "date") -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT_PROGRAMME
 from cohortlens.operators import audits, eventlog, indicators, lapse, model, reports, snapshots
-from cohortlens.plans.views import CALENDAR_COLUMNS, load_member_events, shared_member_events
+from cohortlens.operators.timeseries import EVENT_ORDER
+from cohortlens.plans.views import load_member_events, shared_member_events
 from cohortlens.sources.tables import read_table
 
 
@@ -48,7 +49,7 @@ def most_engaged(spark: SparkSession, root: str, as_of=None, k: int = 3) -> Data
 # --- regularity page ---------------------------------------------------------
 
 def _calendar(spark, root, as_of, programme):
-    return indicators.attendance_calendar(shared_member_events(spark, root, as_of), as_of, programme)
+    return indicators.attendance_calendar(load_member_events(spark, root, as_of), as_of, programme)
 
 
 def weekly_trend(spark: SparkSession, root: str, as_of=None, programme: str = DEFAULT_PROGRAMME) -> DataFrame:
@@ -102,7 +103,7 @@ def section_distribution(spark: SparkSession, root: str, as_of=None, programme:
 def member_scorecard(spark: SparkSession, root: str, as_of=None, programme: str = DEFAULT_PROGRAMME,
                      cohorts: Sequence[str] | None = None, members: Sequence[str] | None = None) -> DataFrame:
     """One KPI row per roster name and cohort."""
-    me = shared_member_events(spark, root, as_of, CALENDAR_COLUMNS + ("suivi", "members_progression_percent_num"))
+    me = shared_member_events(spark, root, as_of, EVENT_ORDER + ("full_name", "suivi", "members_progression_percent_num"))
     week_ago = snapshots.progression_week_ago(_t(spark, root, "progression_history"), as_of)
     hours = snapshots.time_spent_7d(_t(spark, root, "roster"), _t(spark, root, "progression"), week_ago)
     return reports.member_scorecard(

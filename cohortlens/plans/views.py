@@ -21,20 +21,13 @@ def load_member_events(spark: SparkSession, root: str, as_of=None) -> DataFrame:
                                          for n in ("members", "roster", "progression")], as_of)
 
 
-# Columns the calendar views and previous-event attribution read.
-CALENDAR_COLUMNS = ("full_name", "group_number", "timestamp_connexion", "action", "programme",
-                    "duree_action", "email_du_membre")
-
-
-def shared_member_events(spark: SparkSession, root: str, as_of=None,
-                         columns=CALENDAR_COLUMNS) -> DataFrame:
-    """The central fact narrowed to ``columns`` and checkpointed, for jobs that
-    read it several times (the member population, older history, the days in
-    range...). Without it each branch would scan, parse and join the event log
-    again. The checkpoint goes to the shared checkpoint folder, so it also
-    outlives a lost executor."""
+def shared_member_events(spark: SparkSession, root: str, as_of, columns) -> DataFrame:
+    """The central fact narrowed to ``columns`` and checkpointed, for a job that
+    reads it four times or more. Without it each branch would scan, parse and join
+    the event log again. The checkpoint goes to the shared checkpoint folder, so it
+    also outlives a lost executor."""
     shared_dir(spark)
-    return load_member_events(spark, root, as_of).select(*columns).checkpoint(eager=True)
+    return load_member_events(spark, root, as_of).select(*columns).checkpoint()
 
 
 def cohort_averages(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +73,7 @@ def logins_per_day(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def logins_7d(spark: SparkSession, root: str, as_of=None, programme: str = DEFAULT_PROGRAMME) -> DataFrame:
     """Dense 7-day counts of logins that follow a programme event."""
-    return ind.logins_7d(shared_member_events(spark, root, as_of), as_of, programme)
+    return ind.logins_7d(load_member_events(spark, root, as_of), as_of, programme)
 
 
 def logins_31d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -101,7 +94,7 @@ def worked_days_ratio(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def attendance_calendar(spark: SparkSession, root: str, as_of=None,
                         programme: str = DEFAULT_PROGRAMME) -> DataFrame:
     """Dense 60-day attendance calendar."""
-    return ind.attendance_calendar(shared_member_events(spark, root, as_of), as_of, programme)
+    return ind.attendance_calendar(load_member_events(spark, root, as_of), as_of, programme)
 
 
 def attendance_pivot(spark: SparkSession, root: str, as_of=None, days: int = 31,
@@ -113,7 +106,7 @@ def attendance_pivot(spark: SparkSession, root: str, as_of=None, days: int = 31,
 def attendance_calendar_with_lessons(spark: SparkSession, root: str, as_of=None,
                                      programme: str = DEFAULT_PROGRAMME) -> DataFrame:
     """Attendance calendar where lesson views count too."""
-    return ind.attendance_calendar_with_lessons(shared_member_events(spark, root, as_of), as_of, programme)
+    return ind.attendance_calendar_with_lessons(load_member_events(spark, root, as_of), as_of, programme)
 
 
 def progression_week_ago(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -77,3 +77,10 @@ def test_events_are_counted_by_minute_before_sessions(spark, data_dir):
 @pytest.mark.parametrize("job", [views.member_activity, reports.login_streaks, reports.lesson_popularity])
 def test_no_round_robin_shuffle(spark, data_dir, job):
     assert "RoundRobinPartitioning" not in plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
+
+
+@pytest.mark.parametrize("job", [views.logins_7d, views.attendance_calendar, reports.weekly_trend])
+def test_previous_event_jobs_read_the_log_once_more_after_the_population(spark, data_dir, job):
+    spark.catalog.clearCache()
+    nodes = plan_text(job(spark, os.path.join(data_dir, "sf0.001"))).split("== Initial Plan ==")[-1].splitlines()
+    assert sum("FileScan" in line and "duree_action" in line for line in nodes) == 1

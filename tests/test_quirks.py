@@ -127,3 +127,13 @@ def test_null_cohort_drops_events(spark):
     roster = [r if r[3] != A else r[:4] + (None, r[5]) for r in ex.ROSTER]
     events = [ev("Connexion", None, None, "lundi 29 janvier 2024 08h00")]
     assert me_with(spark, events, roster=roster).where(F.col("email_du_membre") == A).count() == 0
+
+
+def test_each_repeated_login_follows_its_own_copy(spark):
+    # Made-up events: a login of the tracked programme delivered three times after an
+    # event outside it, then one a day later. The first copy follows the outsider.
+    login = ev("Connexion", ex.P, None, "samedi 27 janvier 2024 09h00")
+    events = [ev("Connexion", None, None, "vendredi 5 janvier 2024 09h00"), login, login, login,
+              ev("Connexion", ex.P, None, "dimanche 28 janvier 2024 09h00")]
+    rows = indicators.logins_7d(me_with(spark, events), D, ex.P).where("total_connexions > 0").collect()
+    assert {r["date"].day: r["total_connexions"] for r in rows} == {27: 2, 28: 1}
