@@ -77,21 +77,6 @@ def email_match_audit(activity_log: DataFrame, members: DataFrame) -> DataFrame:
             .select("email_du_membre", F.col("_norm").isNotNull().alias("normalised_match"), "events"))
 
 
-def members_upsert(members: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """Merge the members export into a dimension keyed by normalised email.
-
-    Each key keeps its most recently created account (then the greatest status,
-    first name, last name). Merging is a partial ``max`` over the union of the
-    current target and the export, so rerunning with the same export gives the
-    same table.
-    """
-    rows = members.select(normalise_email("email").alias("email"), "first_name", "last_name", "status", "created_at")
-    if target is not None:
-        rows = rows.unionByName(target.select("email", "first_name", "last_name", "status", "created_at"))
-    best = rows.groupBy("email").agg(F.max(F.struct("created_at", "status", "first_name", "last_name")).alias("_b"))
-    return best.select("email", "_b.first_name", "_b.last_name", "_b.status", "_b.created_at")
-
-
 def validate_event_export(activity_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split an event export into (accepted rows unchanged, quarantined rows with
     ``reason``): the first failing check among ``email`` (missing or blank),

@@ -182,18 +182,3 @@ def progression_history_scd2(history: DataFrame) -> DataFrame:
     nxt = Window.partitionBy("email").orderBy("valid_from")
     return versions.select("email", "members_progression_rate", "time_spent", "valid_from",
                            F.lead("valid_from").over(nxt).alias("valid_to"), "copies")
-
-
-def progression_upsert(history: DataFrame) -> DataFrame:
-    """The current-progress table obtained by merging every archived copy in date
-    order into an empty table keyed by exact email: each email keeps the values
-    of its newest copy, plus that date as ``last_snapshot``.
-
-    Merging copies in order is equivalent to taking each email's newest row, which
-    is one partial aggregate rather than one pass per copy; replaying a copy
-    changes nothing.
-    """
-    latest = history.groupBy("email").agg(
-        F.max(F.struct("snapshot_date", *[c for c in PROGRESS_COLUMNS if c != "email"])).alias("_r"))
-    return latest.select("email", *[F.col(f"_r.{c}").alias(c) for c in PROGRESS_COLUMNS if c != "email"],
-                         F.col("_r.snapshot_date").alias("last_snapshot"))

@@ -9,6 +9,8 @@ them). Store layout: see :mod:`cohortlens.sources.store`.
 
 from __future__ import annotations
 
+import datetime as _dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,23 +44,28 @@ def _read_landed(spark: SparkSession, landing: str, table: str, export_date) ->
 
 def ingest_event_export(spark: SparkSession, landing: str, store_root: str, export_date) -> DataFrame:
     """Clean one event export (line feeds deleted, empty cells NULL), archive it
-    under its date (replacing only that date) and return the current event
-    table: every archived export dated on or before ``export_date``."""
+    under its date (replacing only that date) and publish the current event table.
+    Returns that table as of ``export_date``."""
     e = as_date(export_date)
     events = exports.clean_event_export(_read_landed(spark, landing, "activity_log", e))
     store.archive_snapshot(events, store_root, "activity_log", e)
+    store.publish_events(spark, store_root)
     return store.current_events(spark, store_root, as_of=e)
 
 
-def backfill_event_exports(spark: SparkSession, landing: str, store_root: str, before=None) -> DataFrame:
-    """Ingest every landed event export (dated before ``before``, if given) in one
-    job: one scan, one partitioned write. Returns the archive."""
+def backfill_event_exports(spark: SparkSession, landing: str, store_root: str, before=None,
+                           dates: Sequence[_dt.date] | None = None) -> DataFrame:
+    """Ingest every landed event export (dated before ``before`` or on one of ``dates``,
+    if given) in one job: one scan, one partitioned write. Each date is archived from all
+    of its landed files. Returns the published event table."""
     schema_extra = [T.StructField("export_date", T.DateType())]
     events = exports.read_export(spark, f"{landing.rstrip('/')}/activity_log", "activity_log", schema_extra)
     if before is not None:
         events = events.where(F.col("export_date") < F.lit(as_date(before)))
+    if dates is not None:
+        events = events.where(F.col("export_date").isin(list(dates)))
     store.archive_snapshot(exports.clean_event_export(events), store_root, "activity_log")
-    return store.read_history(spark, store_root, "activity_log")
+    return store.publish_events(spark, store_root)
 
 
 def ingest_members_export(spark: SparkSession, landing: str, store_root: str, export_date) -> DataFrame:

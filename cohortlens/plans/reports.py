@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_PROGRAMME
+from cohortlens.functions import normalise_email
 from cohortlens.operators import audits, eventlog, indicators, lapse, model, reports, snapshots
 from cohortlens.operators.timeseries import EVENT_ORDER
 from cohortlens.plans.views import load_member_events, shared_member_events
+from cohortlens.session import new_run_dir
+from cohortlens.sources.store import upsert
 from cohortlens.sources.tables import read_table
 
 
@@ -153,9 +157,12 @@ def progression_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.progression_history_scd2(_t(spark, root, "progression_history"))
 
 
-def progression_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current progress table from merging every archived copy in date order."""
-    return snapshots.progression_upsert(_t(spark, root, "progression_history"))
+def progression_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the archived progress copies into the current progress table stored at
+    ``target`` (a new one by default): each email keeps its newest row."""
+    copies = _t(spark, root, "progression_history").select(
+        *snapshots.PROGRESS_COLUMNS, F.col("snapshot_date").alias("last_snapshot"))
+    return upsert(spark, target or new_run_dir(spark, "progression"), copies, "email", ["last_snapshot"])
 
 
 def time_spent_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -254,9 +261,12 @@ def email_match_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.email_match_audit(_t(spark, root, "activity_log"), _t(spark, root, "members"))
 
 
-def members_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Members dimension keyed by normalised email."""
-    return audits.members_upsert(_t(spark, root, "members"))
+def members_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the members export into the members dimension stored at ``target`` (a new one
+    by default): each normalised email keeps its most recently created account."""
+    members = _t(spark, root, "members").withColumn("email", normalise_email("email"))
+    return upsert(spark, target or new_run_dir(spark, "members"), members, "email",
+                  ["created_at", "status", "first_name", "last_name"])
 
 
 # --- prediction ----------------------------------------------------------------------
