@@ -19,7 +19,7 @@ from cohortlens.functions import (
 )
 from cohortlens.functions.time import week_label
 from cohortlens.operators.timeseries import (
-    EVENT_ORDER, day_range, dense_grid, latest_row, population, previous_event_hits,
+    EVENT_ORDER, day_range, dense_grid, latest_row, previous_event_hits, recent_events,
 )
 
 _TIES = ("action", "programme", "duree_action", "email_du_membre", "group_number")
@@ -156,10 +156,9 @@ def logins_7d(me: DataFrame, as_of=None, programme: str = DEFAULT_PROGRAMME, day
     event (of any kind or age, same name) was in ``programme``."""
     d = as_date(as_of)
     start, end = _days(d, days), _days(d, 1)
-    members = population(me, start)
-    hits = previous_event_hits(me, members, start, end, is_login("action"),
-                               _previous_in_programme(programme, timed=False))
-    return _dense_counts(members, hits.withColumnRenamed("hits", "_n"), start, end)
+    recent = recent_events(me, start, end)
+    hits = previous_event_hits(recent, is_login("action"), _previous_in_programme(programme, timed=False))
+    return _dense_counts(member_pairs(recent), hits.withColumnRenamed("hits", "_n"), start, end)
 
 
 def weekly_login_rate(me: DataFrame, as_of=None, days: int = 60) -> DataFrame:
@@ -213,9 +212,9 @@ def attendance_calendar(me: DataFrame, as_of=None, programme: str = DEFAULT_PROG
     counted = is_login("action")
     if with_lessons:
         counted = counted | is_lesson_view("action", trimmed=True)
-    members = population(me, start)
-    hits = previous_event_hits(me, members, start, end, counted, _previous_in_programme(programme, timed=True))
-    grid = dense_grid(members, start, end, null_name_date=not with_lessons)
+    recent = recent_events(me, start, end)
+    hits = previous_event_hits(recent, counted, _previous_in_programme(programme, timed=True))
+    grid = dense_grid(member_pairs(recent), start, end, null_name_date=not with_lessons)
     flag = F.col("hits").isNotNull().cast("long")
     out = grid.join(hits, ["full_name", "date"], "left").withColumn("binary_connexion", flag)
     percent = F.col("binary_connexion") / F.lit(31.0)

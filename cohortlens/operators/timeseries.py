@@ -70,41 +70,39 @@ EVENT_ORDER = ("timestamp_connexion", "action", "programme", "duree_action",
                "email_du_membre", "group_number")
 
 
-def population(events: DataFrame, start: _dt.date, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
-    """The distinct (``full_name``, ``group_number``) of ``events``, each with its latest
-    event before ``start`` (struct ``earlier``; undated events come first, NULL if none).
-
-    One partial aggregate gives both, so history of any length is reduced where it is
-    read. The result has a row per member and is checkpointed: jobs use it twice.
+def recent_events(events: DataFrame, start: _dt.date, end: _dt.date,
+                  order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+    """The different events dated ``start`` to ``end`` (struct ``event`` with the ``order``
+    fields, and its number of ``copies``), and for each (``full_name``, ``group_number``) one
+    row for everything else, without ``event``, that has its latest event before ``start``
+    (struct ``earlier``; undated events come first).
+
+    One read of the log, reduced where it is read: the history adds a row per member,
+    however long it is. The result is checkpointed, as jobs use it twice.
     """
-    old = F.col(order[0]).isNull() | (F.to_date(order[0]) < F.lit(start))
+    day, event = F.to_date(order[0]), F.struct(*order)
+    older = F.col(order[0]).isNull() | (day < F.lit(start))
     shared_dir(events.sparkSession)
-    return (events.groupBy("full_name", "group_number")
-            .agg(F.max(F.when(old, F.struct(*order))).alias("earlier")).checkpoint())
+    return (events.groupBy("full_name", "group_number", F.when(day.between(F.lit(start), F.lit(end)), event).alias("event"))
+            .agg(F.count("*").alias("copies"), F.max(F.when(older, event)).alias("earlier")).checkpoint())
 
 
-def previous_event_hits(events: DataFrame, members: DataFrame, start: _dt.date, end: _dt.date,
-                        counted: Column, previous_ok: Callable[[Column], Column],
+def previous_event_hits(recent: DataFrame, counted: Column, previous_ok: Callable[[Column], Column],
                         order: Sequence[str] = EVENT_ORDER) -> DataFrame:
-    """Per ``full_name`` and ``date`` from ``start`` to ``end``: the number of events
+    """Per ``full_name`` and ``date`` of :func:`recent_events`: the number of events
     (``hits``) that satisfy ``counted`` and whose previous event of the same name (any
     kind, any age) satisfies ``previous_ok``. Days without any are left out.
 
     Events of a name are totally ordered by ``order`` ascending with NULLs first
     (time first, so undated events come before every dated one). ``previous_ok``
     receives the previous event as a struct with the ``order`` fields, and ``counted``
-    may use those fields only. ``members`` is the :func:`population` for ``start``.
+    may use those fields only. A repeated event follows its own copy.
 
-    Plan: repeated events are counted where they are read (each repeat follows its own
-    copy). The rest are put in order within an hour of a name; only the first and last
-    event of each hour, and the latest older event, are put in order over the whole
-    range. So no task sorts more of one busy account than an hour of different events.
+    Events are put in order within an hour of a name; only the first and last event of
+    each hour, and the latest older event, are put in order over the whole range. So no
+    task sorts more of one busy account than an hour of different events.
     """
     time = F.col(order[0])
-    events = (events.where(F.col("full_name").isNotNull() & F.to_date(time).between(F.lit(start), F.lit(end)))
-              .groupBy("full_name", *order).agg(F.count("*").alias("copies")))
-    older = (members.where(F.col("full_name").isNotNull() & F.col("earlier").isNotNull())
-             .select("full_name", "earlier.*", F.lit(0).cast("long").alias("copies")))
     ascending = [F.col(c).asc_nulls_first() for c in order]
     hour = F.date_trunc("hour", time)
     in_hour = Window.partitionBy("full_name", hour).orderBy(*ascending)
@@ -114,10 +112,13 @@ def previous_event_hits(events: DataFrame, members: DataFrame, start: _dt.date,
     def passes(event: Column) -> Column:
         return F.coalesce(previous_ok(event), F.lit(False)).cast("long")
 
-    return (events.unionByName(older).withColumn("event", F.struct(*order))
+    return (recent.where(F.col("full_name").isNotNull())
+            .select("full_name", F.col("event").isNotNull().alias("in_range"), "copies",
+                    F.coalesce("event", "earlier").alias("event"))
+            .where(F.col("event").isNotNull()).select("*", "event.*")
             .withColumns({"before": F.lag("event").over(in_hour), "after": F.lead("event").over(in_hour)})
             .withColumn("previous", F.coalesce("before", F.lag("event").over(across)))
-            .where((F.col("copies") > 0) & counted)
+            .where(F.col("in_range") & counted)
             .groupBy("full_name", F.to_date(time).alias("date"))
             .agg(F.sum(passes(F.col("previous")) + (F.col("copies") - 1) * passes(F.col("event"))).alias("hits"))
             .where("hits > 0"))

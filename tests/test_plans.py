@@ -80,7 +80,7 @@ def test_no_round_robin_shuffle(spark, data_dir, job):
 
 
 @pytest.mark.parametrize("job", [views.logins_7d, views.attendance_calendar, reports.weekly_trend])
-def test_previous_event_jobs_read_the_log_once_more_after_the_population(spark, data_dir, job):
+def test_previous_event_jobs_do_not_read_the_log_again(spark, data_dir, job):
     spark.catalog.clearCache()
-    nodes = plan_text(job(spark, os.path.join(data_dir, "sf0.001"))).split("== Initial Plan ==")[-1].splitlines()
-    assert sum("FileScan" in line and "duree_action" in line for line in nodes) == 1
+    text = plan_text(job(spark, os.path.join(data_dir, "sf0.001")))
+    assert "FileScan" not in text and "ExistingRDD" in text  # only the reduced recent events
