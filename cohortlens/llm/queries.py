@@ -13,6 +13,7 @@ from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.neardup import near_duplicates
 from cohortlens.llm.packing import pack, pieces
 from cohortlens.llm.pii import KINDS, fit_judge, personal_data
+from cohortlens.llm.tables import stored
 from cohortlens.llm.text import span_list, word_count
 from cohortlens.llm.tokenfiles import read_token_files, write_token_files
 from cohortlens.llm.topk import exact_top_k
@@ -31,8 +32,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def training_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a weighted mix of sources takes, in training order."""
-    documents = (read_table(spark, root, "documents")
-                 .select("doc_id", "source", word_count(F.col("text")).alias("words")))
+    documents = stored(read_table(spark, root, "documents")
+                       .select("doc_id", "source", word_count(F.col("text")).alias("words")), "document-sizes")
     mixed = mix_sources(documents, F.col("source"), F.col("words"), F.xxhash64("doc_id", "words"))
     return mixed.select("document.doc_id", "size", "source_size", "target", "taken", "copies", "positions")
 
