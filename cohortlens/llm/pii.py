@@ -6,7 +6,8 @@ number of seven digits or more. Gradient-boosted trees score a proposal by its f
 (digits, groups, separators) and by the words before it. They learn from proposals that
 cover a strict match, without seeing the signs that make it strict (the ``@``, the ``+``, the
 check digit), so they find data of the same shape and surroundings that the strict formats
-miss. A threshold for each generator is set on proposals kept out of fitting, so that nine
+miss. To them an address reads the same in either spelling, and one that is plainly written out
+is no example of ordinary text. A threshold for each generator is set on proposals kept out of fitting, so that nine
 in ten above it are strict matches.
 
 The trees are fitted on a sample of about ``max_documents`` documents chosen by a hash of
@@ -36,13 +37,14 @@ STRICT = {
     "card": r"[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+_AT, _DOT = r" ?[(\[]at[)\]] ?| at ", r" ?[(\[]dot[)\]] ?| dot "
 LOOSE = {
-    "address": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@| ?[(\[]at[)\]] ?| at )[A-Za-z0-9-]++"
-               r"(?:(?:\.| ?[(\[]dot[)\]] ?| dot )[A-Za-z0-9-]++)*+",
+    "address": rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@|{_AT})[A-Za-z0-9-]++(?:(?:\.|{_DOT})[A-Za-z0-9-]++)*+",
     "number": r"(?<![0-9A-Za-z])[0-9](?:[ ().-]{0,2}[0-9]){6,}+(?![0-9A-Za-z])",
 }
-#: What a text with a match must hold; looked for first, because it is cheap.
-SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "phone": r"\+[0-9]", "address": "@|dot"}
+#: What a text with a match must hold; looked for first, because it is cheap. For addresses, a match with a dot.
+SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "phone": r"\+[0-9]",
+         "address": r"@|[ (\[]dot[ )\]]|[ (\[]at[ )\]] ?[A-Za-z0-9-]++\.[A-Za-z0-9-]"}
 #: Words that introduce personal data, in English, French, German and Spanish.
 CUES = (
     r"phone|tel|call|mobile|fax|appel|anruf|llam", r"card|visa|carte|karte|tarjeta", r"mail|contact|write|écri|schreib|escrib",
@@ -81,16 +83,18 @@ def _overlaps(span: Column, spans: Column) -> Column:
     return F.exists(spans, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
 
 
-def _features(text: Column, span: Column) -> Column:
-    count = lambda pattern: F.length(span["value"]) - F.length(F.regexp_replace(span["value"], pattern, ""))
+def _features(text: Column, span: Column, value: Column) -> Column:
+    count = lambda pattern: F.length(value) - F.length(F.regexp_replace(value, pattern, ""))
     before = F.lower(F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT))))
-    groups = F.size(F.split(span["value"], "[^0-9]+"))
+    groups = F.size(F.split(value, "[^0-9]+"))
     return F.array(*(x.cast("double") for x in (
-        F.length(span["value"]), count("[0-9]"), count("[.]"), count("[ -]"), count("[()]"), groups, *(before.rlike(c) for c in CUES))))
+        F.length(value), count("[0-9]"), count("[.]"), count("[ -]"), count("[()]"), groups, *(before.rlike(c) for c in CUES),
+        value.rlike("[.][A-Za-z]{2,}$"))))
 
 
 def _proposals(documents: DataFrame, text: Column) -> DataFrame:
-    """Add ``strict`` (checked spans with kind) and, for each generator, its spans with features and ``known``."""
+    """Add ``strict`` (checked spans with kind) and, for each generator, its spans with features, ``known``
+    (covers a strict match) and ``spelled`` (an address that is plainly written out)."""
     rows = documents.select(F.struct("*").alias("document"), F.coalesce(text, F.lit("")).alias("text"))
     patterns = STRICT | LOOSE
     rows = rows.withColumns({f"found_{k}": matches(F.col("text"), p, F.col("text").rlike(SIGNS[k]) if k in SIGNS else None)
@@ -101,9 +105,16 @@ def _proposals(documents: DataFrame, text: Column) -> DataFrame:
         lambda s: F.struct(F.lit(i).alias("rank"), s["start"].alias("start"), s["end"].alias("end"),
                                      F.lit(k).alias("kind"), F.lit(True).alias("strict"))) for i, k in enumerate(KINDS)))
     rows = rows.withColumn("strict", strict).drop(*(f"found_{k}" for k in patterns), *KINDS)
-    return rows.withColumns({k: F.transform(k, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), _features(F.col("text"), s).alias("features"),
-        _overlaps(s, F.col("strict")).alias("known"))) for k in LOOSE})
+
+    def judged(generator: str, s: Column) -> Column:
+        value, spelled = s["value"], F.lit(False)
+        if generator == "address":
+            value = F.regexp_replace(F.regexp_replace(value, _AT, "@"), _DOT, ".")
+            spelled = value.contains(".") & s["value"].rlike(rf"[(\[]at[)\]]|{_DOT}")
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), _features(F.col("text"), s, value).alias("features"),
+                        _overlaps(s, F.col("strict")).alias("known"), spelled.alias("spelled"))
+
+    return rows.withColumns({k: F.transform(k, lambda s: judged(k, s)) for k in LOOSE})
 
 
 def fit_judge(documents: DataFrame, text: Column, max_documents: int = 20_000, precision: float = 0.9) -> Judge:
@@ -114,7 +125,7 @@ def fit_judge(documents: DataFrame, text: Column, max_documents: int = 20_000, p
         sample = sample.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share))
     rows = _proposals(sample, F.col("text"))
     rows = stored(reduce(DataFrame.unionByName, (
-        rows.select(F.lit(k).alias("generator"), F.explode(k).alias("s"))
+        rows.select(F.lit(k).alias("generator"), F.explode(k).alias("s")).where("s.known or not s.spelled")
         .select("generator", "s.features", F.col("s.known").cast("double").alias("known")) for k in LOOSE))
         .withColumn("held_out", F.pmod(F.xxhash64("features", "known", F.monotonically_increasing_id()), F.lit(3)) == 0), "proposals")
     fitting = rows.where(~F.col("held_out"))
