@@ -7,11 +7,11 @@ number of seven digits or more. Gradient-boosted trees score a proposal by its f
 cover a strict match, without seeing the signs that make it strict (the ``@``, the ``+``, the
 check digit), so they find data of the same shape and surroundings that the strict formats
 miss. To them an address reads the same in either spelling, and one that is plainly written out
-is no example of ordinary text. A threshold for each generator is set on proposals kept out of fitting, so that nine
+is no example of ordinary text. A threshold for each generator is set on the proposals of all documents, so that nine
 in ten above it are strict matches.
 
-The trees are fitted on a sample of about ``max_documents`` documents chosen by a hash of
-the text, and turned into column expressions, so scanning is one pass without a shuffle.
+The trees are fitted on a bounded sample of proposals, in which strict matches have their place
+however rare they are, and turned into column expressions, so scanning is one pass without a shuffle.
 Without both kinds of examples only strict matches are reported. Null texts are empty.
 """
 
@@ -117,20 +117,28 @@ def _proposals(documents: DataFrame, text: Column) -> DataFrame:
     return rows.withColumns({k: F.transform(k, lambda s: judged(k, s)) for k in LOOSE})
 
 
-def fit_judge(documents: DataFrame, text: Column, max_documents: int = 20_000, precision: float = 0.9) -> Judge:
-    """Fit the trees and their thresholds on a bounded sample of ``documents``."""
-    share = max_documents / max(1, documents.count())
-    sample = documents.select(text.alias("text"))
-    if share < 1:
-        sample = sample.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share))
-    rows = _proposals(sample, F.col("text"))
+def fit_judge(documents: DataFrame, text: Column, key: Column | None = None, max_examples: int = 5_000, precision: float = 0.9) -> Judge:
+    """Fit the trees on a bounded sample of the proposals and set their thresholds on all of them.
+
+    The sample holds at most ``max_examples`` proposals of each generator that cover a strict match
+    and as many that don't. It is drawn by a hash of ``key`` (by default the text) and the place in the text.
+    """
+    rows = _proposals(documents.select(text.alias("text"), (text if key is None else key).alias("key")), F.col("text"))
     rows = stored(reduce(DataFrame.unionByName, (
-        rows.select(F.lit(k).alias("generator"), F.explode(k).alias("s")).where("s.known or not s.spelled")
-        .select("generator", "s.features", F.col("s.known").cast("double").alias("known")) for k in LOOSE))
-        .withColumn("held_out", F.pmod(F.xxhash64("features", "known", F.monotonically_increasing_id()), F.lit(3)) == 0), "proposals")
-    fitting = rows.where(~F.col("held_out"))
-    if {r["known"] for r in fitting.select("known").distinct().collect()} != {0.0, 1.0}:
+        rows.select(F.lit(k).alias("generator"), "document.key", F.explode(k).alias("s")).where("s.known or not s.spelled")
+        .select("generator", "s.features", F.col("s.known").cast("double").alias("known"), F.xxhash64("key", "s.start").alias("draw"))
+        for k in LOOSE)), "proposals")
+    counts = rows.groupBy("generator", "known").count().collect()
+    if {r["known"] for r in counts} != {0.0, 1.0}:
         return Judge()
+
+    def drawn(generator: str, known: float, count: int) -> DataFrame:
+        # Twice the share that is needed, so that few rows are sorted for the exact limit.
+        most = -(2.0**63) + 2.0**64 * min(1.0, 2 * max_examples / count)
+        return (rows.where((F.col("generator") == generator) & (F.col("known") == known) & (F.col("draw").cast("double") <= most))
+                .orderBy("draw", "features").limit(max_examples))
+
+    fitting = stored(reduce(DataFrame.unionByName, (drawn(*r) for r in sorted(counts))), "examples")
     model = GBTClassifier(labelCol="known", maxIter=8, maxDepth=3, seed=1).fit(
         fitting.select("known", array_to_vector("features").alias("features")).coalesce(2))
 
@@ -140,7 +148,7 @@ def fit_judge(documents: DataFrame, text: Column, max_documents: int = 20_000, p
         return node.split().featureIndex(), float(node.split().threshold()), nested(node.leftChild()), nested(node.rightChild())
 
     judge = Judge([(float(w), nested(t._java_obj.rootNode())) for w, t in zip(model.treeWeights, model.trees, strict=True)])
-    steps = (rows.where("held_out").groupBy("generator", F.floor(judge.score(F.col("features")) * 50).alias("step"))
+    steps = (rows.groupBy("generator", F.floor(judge.score(F.col("features")) * 50).alias("step"))
              .agg(F.sum("known").alias("known"), F.count("*").alias("all")).orderBy(F.desc("step")).collect())
     for generator in LOOSE:
         known = every = 0

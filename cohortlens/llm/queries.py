@@ -57,7 +57,7 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts and a digest of the strict matches, and all spans."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
-    found = personal_data(documents, F.col("text"), fit_judge(documents, F.col("text")))
+    found = personal_data(documents, F.col("text"), fit_judge(documents, F.col("text"), F.col("doc_id")))
     strict = F.filter("spans", lambda s: s["strict"])
     return found.select("document.doc_id", *(
         F.size(F.filter("spans", lambda s: s["strict"] & (s["kind"] == k))).cast("long").alias(f"n_{k}") for k in KINDS),

@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace emails, addresses, card and phone numbers by their kind."""
-    found = personal_data(docs, F.col("text"), fit_judge(docs, F.col("text")))
+    found = personal_data(docs, F.col("text"), fit_judge(docs, F.col("text"), F.col("doc_id")))
     clean = F.when(F.col("document.text").isNotNull(), redact(F.col("text"), F.col("spans")))
     text = {"text": clean} | ({"n_chars": F.length(clean).cast("long")} if "n_chars" in docs.columns else {})
     return found.select(*(text.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
