@@ -2,9 +2,9 @@
 
 Three strict formats (an assignment to a password-like name, an access key id, a long
 hexadecimal run) are secrets wherever they stand. Other tokens of 20 or more characters
-that mix letters and digits are tested for randomness. The narrowest alphabet that holds a
-token is taken as its encoding (hexadecimal, base 32, base 36, base 64), and three tests
-follow, each on the token's places in that alphabet:
+are tested for randomness. The narrowest alphabet that holds a token is taken as its encoding
+(hexadecimal, base 32 and base 36 in either case, letters of both cases, base 64), and three
+tests follow, each on the token's places in that alphabet:
 
 * chi-squared: every part of the alphabet is used equally often;
 * runs: values above and below the middle alternate as often as by chance;
@@ -31,14 +31,15 @@ PATTERNS = {
     "assign": _NAME + r"[\"']?\x20*+[:=]\x20*+[\"']?[A-Za-z0-9+/_.=-]++",
     "access": r"AKIA[A-Z0-9]++",
     "hex": r"(?<![0-9a-f])[0-9a-f]{16,}+",
-    "random": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+",
+    "random": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+",
 }
 SIGNS = {"assign": "[:=]", "access": "AKIA", "random": r"[A-Za-z0-9+/_-]{20}"}
 _DIGITS, _UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: The alphabets of the encodings, narrowest first; ``-`` and ``_`` count as ``+`` and ``/``.
+#: The alphabets of the encodings, narrowest first; ``-`` and ``_`` count as ``+`` and ``/``. The first
+#: three are for tokens with letters of one case only, which are read as upper case.
 ALPHABETS = {
-    "base16": _DIGITS + "abcdef", "base32": _UPPER + "234567", "base36": _DIGITS + _UPPER.lower(),
-    "base64": _UPPER + _UPPER.lower() + _DIGITS + "+/",
+    "base16": _DIGITS + "ABCDEF", "base32": _UPPER + "234567", "base36": _DIGITS + _UPPER,
+    "base52": _UPPER + _UPPER.lower(), "base64": _UPPER + _UPPER.lower() + _DIGITS + "+/",
 }
 LENGTHS, STEPS = (32, 48, 96), 20
 
@@ -51,8 +52,9 @@ def _tail(z: Column) -> Column:
 def _judged(span: Column) -> Column:
     """Add a token's stratum (encoding and length band) and p-value to its span."""
     plain = F.translate(span["value"], "-_", "+/")
-    encoding = F.when(plain.rlike("^[0-9a-f]+$"), "base16").when(plain.rlike("^[A-Z2-7]+$"), "base32").when(
-        plain.rlike("^[0-9a-z]+$"), "base36").otherwise("base64")
+    encoding = F.when(plain.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), "base16").when(plain.rlike("^(?:[a-z2-7]+|[A-Z2-7]+)$"), "base32").when(
+        plain.rlike("^(?:[0-9a-z]+|[0-9A-Z]+)$"), "base36").when(plain.rlike("^[A-Za-z]+$"), "base52").otherwise("base64")
+    plain = F.when(encoding.isin("base16", "base32", "base36"), F.upper(plain)).otherwise(plain)
     alphabet = F.element_at(F.create_map(*(F.lit(x) for pair in ALPHABETS.items() for x in pair)), encoding)
     places = F.transform(F.split(plain, ""), lambda c: (F.call_function("locate", c, alphabet) - 0.5) / F.length(alphabet))
     band = sum((F.length(plain) >= n).cast("int") for n in LENGTHS)
