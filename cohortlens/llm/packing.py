@@ -5,12 +5,13 @@ first and is packed with the rest. Packing runs in groups of some thousand piece
 one task: best-fit decreasing places every piece in the fullest sequence that still has
 room. A dual-feasible function gives a lower bound for the number of sequences that the
 group needs. The sequences that a group used beyond its bound, and its emptiest one, are
-dissolved; their pieces meet those of other groups and are packed again. Groups get fewer
-from round to round, so the waste of single groups is gathered up.
+dissolved; their pieces meet those of other groups and are packed again. This goes on until
+one group is left or a round saves no sequence, so the waste of single groups is gathered up.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import zlib
 from collections.abc import Callable, Iterator
@@ -88,42 +89,43 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset, np.array(room, dtype=np.int64)
 
 
-def _placer(turn: int, last: bool, capacity: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    """The packing of one group; before the last round it marks the pieces of dissolved sequences ``open``."""
+def _placer(turn: int, capacity: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """The packing of one group, in which the pieces of sequences to dissolve are marked ``open``."""
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop(columns="group").sort_values(["length", "doc_id", "piece", "ids_crc32"])
         lengths = rows["length"].to_numpy()
         sequence, offset, room = best_fit(lengths, capacity)
         dissolved = np.zeros(len(room), dtype=bool)
-        if not last:
-            excess = (len(room) - least_sequences(lengths, capacity)) * capacity
-            emptiest = np.argsort(-room, kind="stable")
-            dissolved[emptiest[: 1 + np.searchsorted(np.cumsum(room[emptiest]), excess)]] = True
-            dissolved &= room > 0
-        return rows.assign(sequence_id=(turn << 56) + (int(key[0]) << 24) + sequence, offset=offset,
+        excess = (len(room) - least_sequences(lengths, capacity)) * capacity
+        emptiest = np.argsort(-room, kind="stable")
+        dissolved[emptiest[: 1 + np.searchsorted(np.cumsum(room[emptiest]), excess)]] = True
+        dissolved &= room > 0
+        return rows.assign(sequence_id=(turn << 52) + (int(key[0]) << 24) + sequence, offset=offset,
                            open=dissolved[sequence])
 
     return place
 
 
-def pack(items: DataFrame, capacity: int = 2048, group_size: int = 4000, rounds: int = 3) -> DataFrame:
+def pack(items: DataFrame, capacity: int = 2048, group_size: int = 4000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the rows of :func:`pieces`.
 
     Sequence ids are unique, not consecutive; the pieces of a sequence leave no gap. Repeated
     rows are packed each for itself.
     """
     schema = f"{PIECES}, sequence_id long, offset long, open boolean"
-    waiting, packed = stored(items, "pieces"), None
-    for turn in range(rounds):
-        groups = max(1, math.ceil(waiting.count() / group_size))
-        last = groups == 1 or turn == rounds - 1
-
+    waiting, packed, before = stored(items, "pieces"), None, math.inf
+    number = waiting.count()
+    for turn in itertools.count():
+        groups = max(1, math.ceil(number / group_size))
         # Row numbers of the stored table deal out pieces evenly, whatever repeats among them.
         group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
-        done = stored(waiting.withColumn("group", group).groupBy("group").applyInPandas(_placer(turn, last, capacity), schema), "packed")
-        kept = done.where(~F.col("open")).drop("open")
+        done = stored(waiting.withColumn("group", group).groupBy("group").applyInPandas(_placer(turn, capacity), schema), "packed")
+        # Each sequence has one piece at offset 0.
+        first = F.col("offset") == 0
+        used, dissolved, number = done.agg(F.count_if(first), F.count_if(first & F.col("open")), F.count_if("open")).first()
+        last = groups == 1 or used >= before or not number
+        kept = (done if last else done.where(~F.col("open"))).drop("open")
         packed = kept if packed is None else packed.unionByName(kept)
         if last:
             return packed
-        waiting = done.where("open").drop("open", "sequence_id", "offset")
-    return packed
+        waiting, before = done.where("open").drop("open", "sequence_id", "offset"), dissolved

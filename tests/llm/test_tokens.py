@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cohortlens.llm import rangecoder
-from cohortlens.llm.packing import best_fit, least_sequences, pack, pieces
+from cohortlens.llm.packing import PIECES, best_fit, least_sequences, pack, pieces
 from cohortlens.llm.tokenfiles import read_token_files, write_token_files
 from cohortlens.llm.tokens import byte_encoder, word_encoder
 
@@ -69,6 +69,14 @@ def test_packing_places_every_piece(documents, empty):
     assert pack(pieces(empty, ranks)).count() == 0
 
 
+def test_packing_goes_on_while_sequences_are_saved(spark):
+    items = spark.createDataFrame([(i, 0, 0, 10, 0) for i in range(3000)], PIECES)
+    packed = pack(items, capacity=100, group_size=15).toPandas()
+    assert sorted(packed["doc_id"]) == list(range(3000))
+    assert packed.groupby("sequence_id")["length"].sum().max() <= 100
+    assert packed["sequence_id"].nunique() <= 303  # 300 would do
+
+
 def test_bound_and_best_fit():
     assert least_sequences(np.array([6, 6, 6]), 10) == 3  # 18 tokens would fit into two, three halves don't
     assert least_sequences(np.array([], dtype=int), 10) == 0
