@@ -15,7 +15,7 @@ probability of their Jaccard similarity.
   bounded size that returns at most one link for each of its contents. So no group of
   near-copies is written out as all its pairs, and none of its links is lost.
 
-At a similarity of 0.85 a pair is missed with a probability of about 2 in 10 million, at 0.8
+At a similarity of 0.85 a pair is missed with a probability of about 2 in a million, at 0.8
 of 3 in 100,000.
 """
 
