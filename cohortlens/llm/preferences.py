@@ -55,9 +55,9 @@ def preference_pairs(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     turn = F.struct("turn", "role", "text", "sides")
     rows = sides.groupBy("conv_id").agg(
         F.array_sort(F.collect_list(turn)).alias("turns"), F.min(F.when(F.size("sides") < 2, order)).alias("split"))
-    split = F.col("split").isNotNull()
-    shared = F.filter("turns", lambda t: ~(split & (t["turn"] >= F.col("split.turn"))))
-    after = F.flatten(F.transform(F.filter("turns", lambda t: split & (t["turn"] >= F.col("split.turn"))), lambda t: F.transform(
+    differs = lambda t: F.col("split").isNotNull() & (F.struct(t["turn"], t["role"], t["text"]) >= F.col("split"))
+    shared = F.filter("turns", lambda t: ~differs(t))
+    after = F.flatten(F.transform(F.filter("turns", differs), lambda t: F.transform(
         t["sides"], lambda side: F.struct(t["turn"].alias("turn"), t["role"].alias("role"), t["text"].alias("text"), side.alias("side")))))
     rows = rows.select("conv_id", F.transform(shared, lambda t: F.struct(
         t["turn"].alias("turn"), t["role"].alias("role"), t["text"].alias("text"), F.lit("both").alias("side"))).alias("shared"), after.alias("after"))

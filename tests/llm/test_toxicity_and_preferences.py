@@ -58,3 +58,11 @@ def test_preference_pairs(spark):
     assert (found[3]["prompt"], found[3]["chosen"], found[3]["rejected"]) == ("", "<||>\n<|end|>\n", "")
     assert set(found) == {1, 2, 3}
     assert preference_pairs(spark.createDataFrame([], schema), spark.createDataFrame([], schema)).count() == 0
+
+
+def test_prompt_goes_on_within_a_repeated_turn_number(spark):
+    schema = "conv_id long, turn long, role string, text string"  # turns made up for the test
+    chosen, rejected = ([(1, 0, "assistant", "A"), (1, 0, "assistant", text)] for text in ("B", "C"))
+    row = preference_pairs(spark.createDataFrame(chosen, schema), spark.createDataFrame(rejected, schema)).first()
+    assert (row["n_shared"], row["prompt"]) == (1, "<|assistant|>\nA<|end|>\n")
+    assert (row["chosen"], row["rejected"]) == ("<|assistant|>\nB<|end|>\n", "<|assistant|>\nC<|end|>\n")
