@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import secrets, toxicity
+from cohortlens.llm.alignment import align_tokens
 from cohortlens.llm.ann import nearest_neighbours
 from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.neardup import near_duplicates
@@ -88,3 +89,10 @@ def token_files(spark: SparkSession, root: str, tokenizers: str | None = None) -
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(read_table(spark, root, "documents"), path, vocabulary)
     return read_token_files(spark, path)
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return align_tokens(read_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"),
+                        os.path.join(folder, "piece_bpe_32k.model"))
