@@ -75,7 +75,7 @@ class PairedEncoder:
             words = text.split(" ")
             if len(self._known) > self._remembered:
                 self._known.clear()
-            if new := list(set(words) - self._known.keys()):
+            if new := [word for word in set(words) if word not in self._known]:
                 self._known.update(zip(new, self._encode(new), strict=True))
             both = [self._known[word] for word in words]
             a, b = b"".join([x for x, _ in both]), b"".join([x for _, x in both])
