@@ -14,6 +14,7 @@ from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.neardup import near_duplicates
 from cohortlens.llm.packing import pack, pieces
 from cohortlens.llm.pii import KINDS, fit_judge, personal_data
+from cohortlens.llm.repeats import remove_repeats
 from cohortlens.llm.tables import stored
 from cohortlens.llm.text import span_list, word_count
 from cohortlens.llm.tokenfiles import read_token_files, write_token_files
@@ -96,3 +97,8 @@ def token_alignment(spark: SparkSession, root: str, tokenizers: str | None = Non
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     return align_tokens(read_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"),
                         os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document stands in earlier ones, in stretches of 50 bytes, and a digest of the rest."""
+    return remove_repeats(read_table(spark, root, "documents"), 50).drop("kept")
