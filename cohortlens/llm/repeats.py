@@ -30,7 +30,8 @@ from cohortlens.llm.bloom import build_filters
 from cohortlens.llm.tables import stored
 
 NO_ID = 2**63 - 1  # a document without an id comes last
-BLOCK = 1 << 17
+BLOCK = 1 << 17  # strings or suffixes in memory at a time
+SLICE = 1 << 20  # bytes of text that are hashed at a time
 GONE = 256  # stands for the byte in front of a string's first one
 
 
@@ -179,25 +180,27 @@ def _anchored(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     data, ends = np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum([len(t) for t in texts])
     short = anchor_size(length)
     window = length - short + 1
-    if len(data) < length:
-        return data, *(np.zeros(0, dtype=np.int64) for _ in range(3)), np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    hashes = _hashes(data, short)
-    least, offset, width = hashes, np.zeros(len(hashes), dtype=np.uint8), 1
-    while width < window:
-        step = min(width, window - width)
-        later = least[step:] < least[:-step]  # of equal ones the first counts
-        offset = np.where(later, offset[step:] + np.uint8(step), offset[:-step])
-        least = np.where(later, least[step:], least[:-step])
-        width += step
-    inside = np.ones(len(least), dtype=bool)
+    inside = np.ones(max(0, len(data) - length + 1), dtype=bool)
     for end in ends.tolist():
         inside[max(0, end - length + 1) : end] = False
-    start = np.flatnonzero(inside)
-    anchor = start + offset[start]
-    first = np.flatnonzero(np.diff(anchor, prepend=-1))
-    last = np.append(first[1:], len(start)) - 1 if len(first) else first
-    anchor = anchor[first]
-    return data, start[first], start[last], anchor, hashes[anchor], np.searchsorted(ends, anchor, "right")
+    out = []
+    for at in range(0, len(inside), SLICE):
+        hashes = _hashes(data[at : at + SLICE + length - 1], short)
+        least, offset, width = hashes, np.zeros(len(hashes), dtype=np.uint8), 1
+        while width < window:
+            step = min(width, window - width)
+            later = least[step:] < least[:-step]  # of equal ones the first counts
+            offset = np.where(later, offset[step:] + np.uint8(step), offset[:-step])
+            least = np.where(later, least[step:], least[:-step])
+            width += step
+        start = np.flatnonzero(inside[at : at + SLICE])
+        anchor = start + offset[start]
+        first = np.flatnonzero(np.diff(anchor, prepend=-1))
+        last = np.append(first[1:], len(start))[: len(first)] - 1
+        out.append((start[first] + at, start[last] + at, anchor[first] + at, hashes[anchor[first]]))
+    none = (*(np.zeros(0, dtype=np.int64) for _ in range(3)), np.zeros(0, dtype=np.uint64))
+    first, last, anchor, hashes = (np.concatenate(x) for x in zip(*out, strict=True)) if out else none
+    return data, first, last, anchor, hashes, np.searchsorted(ends, anchor, "right")
 
 
 def anchor_size(length: int) -> int:
@@ -257,7 +260,10 @@ def repeated_stretches(documents: DataFrame, length: int, limit: int, group_byte
             begins = np.cumsum([0, *map(len, group["text"])])[row]
             document, text_hash = group["document"].to_numpy()[row], group["text_hash"].to_numpy()[row]
             local = Strings(length)
-            local.append(_ranges(data, first, last + length), last + length - first, anchor - first, document)
+            for at in range(0, len(first), BLOCK // 8):
+                some = slice(at, at + BLOCK // 8)
+                begin, end = first[some], last[some] + length
+                local.append(_ranges(data, begin, end), end - begin, anchor[some] - begin, document[some])
             marks = local.marks()
             all_marks = (np.uint64(2) << (anchor - first).astype(np.uint64)) - (np.uint64(1) << (anchor - last).astype(np.uint64))
             raw, goes_on = data.tobytes(), marks != all_marks

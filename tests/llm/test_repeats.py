@@ -40,6 +40,7 @@ def mixed(rng, letters, length, number):
 @pytest.mark.parametrize("block", [7, 1 << 17])
 @pytest.mark.parametrize(("length", "letters"), [(50, "ab"), (50, "abcdefgh"), (5, "ab"), (100, "abc"), (2, "abcdefgh")])
 def test_induction_finds_every_stretch(monkeypatch, length, letters, block):
+    monkeypatch.setattr(repeats, "SLICE", 10 * block)
     monkeypatch.setattr(repeats, "BLOCK", block)  # small blocks: queues are read and written in many pieces
     texts = [t.encode() for t in [*mixed(random.Random(length), letters, length, 15), "", "a" * 3 * length, "a" * 2 * length]]
     data, first, last, anchor, _, row = _anchored(texts, length)
