@@ -116,18 +116,20 @@ class Strings:
     a document with a smaller id holds too (bit i: the stretch that starts i bytes before the anchor)."""
 
     def __init__(self, length: int):
-        self.length, self._size = length, 0
+        self.length = length
         self._text, self._anchor, self._ahead, self._behind, self._document = (
             Column(t) for t in (np.uint8, np.int64, np.uint8, np.uint8, np.int64))
 
-    def append(self, text: np.ndarray, sizes: np.ndarray, ahead: np.ndarray, documents: np.ndarray) -> None:
-        """Strings side by side in ``text``, each with ``ahead`` bytes in front of its anchor."""
-        self._anchor.append(self._size + sizes.cumsum() - sizes + ahead)
-        self._ahead.append(ahead)
-        self._behind.append(sizes - ahead)
-        self._document.append(documents)
+    def add_text(self, text: np.ndarray) -> int:
+        """Take in some text and return where it begins."""
+        begin = self._text.size
         self._text.append(text)
-        self._size += len(text)
+        return begin
+
+    def add(self, anchor: np.ndarray, ahead: np.ndarray, behind: np.ndarray, documents: np.ndarray) -> None:
+        """Strings by their anchor's place in the text, with ``ahead`` bytes before that place and ``behind`` from it on."""
+        for column, values in zip((self._anchor, self._ahead, self._behind, self._document), (anchor, ahead, behind, documents), strict=True):
+            column.append(values)
 
     def marks(self) -> np.ndarray:
         text, anchor, ahead, behind, document = (c.map() for c in (self._text, self._anchor, self._ahead, self._behind, self._document))
@@ -200,7 +202,8 @@ def _anchored(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         out.append((start[first] + at, start[last] + at, anchor[first] + at, hashes[anchor[first]]))
     none = (*(np.zeros(0, dtype=np.int64) for _ in range(3)), np.zeros(0, dtype=np.uint64))
     first, last, anchor, hashes = (np.concatenate(x) for x in zip(*out, strict=True)) if out else none
-    return data, first, last, anchor, hashes, np.searchsorted(ends, anchor, "right")
+    hashes = hashes * np.uint64(0x94D049BB133111EB)  # anchors have small hashes: spread them over all numbers again
+    return data, first, last, anchor, hashes ^ (hashes >> np.uint64(32)), np.searchsorted(ends, anchor, "right")
 
 
 def anchor_size(length: int) -> int:
@@ -224,19 +227,15 @@ def _groups(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame
         yield pd.concat(waiting)
 
 
-def _ranges(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The bytes of ``text`` from each start to its end, side by side."""
-    size = end - start
-    return text[np.repeat(start - (size.cumsum() - size), size) + np.arange(size.sum())]
-
-
 SPANS = "document long, text_hash long, start long, marks long"
 
 
 def repeated_stretches(documents: DataFrame, length: int, limit: int, group_bytes: int) -> DataFrame:
     """Stretches that a document with a smaller id holds too, for documents (document, text_hash,
     text): ``start`` is an anchor's place in the text, and bit i of ``marks`` the stretch that
-    starts i bytes before it. Places may repeat."""
+    starts i bytes before it."""
+    names = ["document", "text_hash", "start", "marks"]
+
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _groups(batches, group_bytes):
             *_, hashes, row = _anchored(group["text"].tolist(), length)
@@ -260,10 +259,8 @@ def repeated_stretches(documents: DataFrame, length: int, limit: int, group_byte
             begins = np.cumsum([0, *map(len, group["text"])])[row]
             document, text_hash = group["document"].to_numpy()[row], group["text_hash"].to_numpy()[row]
             local = Strings(length)
-            for at in range(0, len(first), BLOCK // 8):
-                some = slice(at, at + BLOCK // 8)
-                begin, end = first[some], last[some] + length
-                local.append(_ranges(data, begin, end), end - begin, anchor[some] - begin, document[some])
+            local.add_text(data)
+            local.add(anchor, anchor - first, last + length - anchor, document)
             marks = local.marks()
             all_marks = (np.uint64(2) << (anchor - first).astype(np.uint64)) - (np.uint64(1) << (anchor - last).astype(np.uint64))
             raw, goes_on = data.tobytes(), marks != all_marks
@@ -273,22 +270,27 @@ def repeated_stretches(documents: DataFrame, length: int, limit: int, group_byte
             yield out[goes_on | (marks != 0)]
 
     def across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        strings, places = Strings(length), [Column(np.int64) for _ in range(3)]
+        strings, places = Strings(length), [Column(np.int64) for _ in range(4)]
         for batch in batches:
+            done = batch["text"].isna()
+            yield batch.loc[done, names]
+            batch = batch[~done]
             if len(batch):
-                sizes = np.fromiter(map(len, batch["text"]), dtype=np.int64)
-                strings.append(np.frombuffer(b"".join(batch["text"]), dtype=np.uint8), sizes, batch["ahead"].to_numpy(), batch["document"].to_numpy())
-                for column, name in zip(places, ("document", "text_hash", "start"), strict=True):
+                sizes, ahead = np.fromiter(map(len, batch["text"]), dtype=np.int64), batch["ahead"].to_numpy()
+                begin = strings.add_text(np.frombuffer(b"".join(batch["text"]), dtype=np.uint8)) + sizes.cumsum() - sizes
+                strings.add(begin + ahead, ahead, sizes - ahead, batch["document"].to_numpy())
+                for column, name in zip(places, names, strict=True):
                     column.append(batch[name].to_numpy())
-        marks, places = strings.marks(), [column.map() for column in places]
+        *places, before = (column.map() for column in places)
+        marks = strings.marks() | before.view(np.uint64)
         for at in range(0, len(marks), BLOCK):
             found = at + np.flatnonzero(marks[at : at + BLOCK])
-            yield pd.DataFrame(dict(zip(("document", "text_hash", "start"), (p[found] for p in places), strict=True))
-                               | {"marks": marks[found].view(np.int64)})
+            yield pd.DataFrame(dict(zip(names, (*(p[found] for p in places), marks[found].view(np.int64)), strict=True)))
 
-    strings = stored(documents.mapInPandas(own, f"{SPANS}, hash long, ahead long, text binary"), "shared-strings")
-    met = strings.where("text is not null").drop("marks").repartition("hash").mapInPandas(across, SPANS)
-    return met.unionByName(strings.where("marks != 0").select("document", "text_hash", "start", "marks"))
+    # As many tasks as the session's shuffles have: small ones aren't merged, since each needs room for its queues.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (documents.mapInPandas(own, f"{SPANS}, hash long, ahead long, text binary")
+            .repartition(tasks, "hash").mapInPandas(across, SPANS))
 
 
 def _remover(length: int):

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from cohortlens.llm import repeats
-from cohortlens.llm.repeats import Strings, _anchored, _ranges, remove_repeats
+from cohortlens.llm.repeats import Strings, _anchored, remove_repeats
 
 
 def earlier(texts, length):
@@ -45,7 +45,7 @@ def test_induction_finds_every_stretch(monkeypatch, length, letters, block):
     texts = [t.encode() for t in [*mixed(random.Random(length), letters, length, 15), "", "a" * 3 * length, "a" * 2 * length]]
     data, first, last, anchor, _, row = _anchored(texts, length)
     strings = Strings(length)
-    strings.append(_ranges(data, first, last + length), last + length - first, anchor - first, row)
+    strings.add(strings.add_text(data) + anchor, anchor - first, last + length - anchor, row)
     begins = np.cumsum([0, *map(len, texts)])
     found = {(int(i), int(a - back - begins[i])) for a, i, m in zip(anchor, row, strings.marks(), strict=True) for back in range(63) if int(m) >> back & 1}
     assert found == earlier(texts, length)
