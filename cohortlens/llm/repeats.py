@@ -203,11 +203,12 @@ def _anchored(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     none = (*(np.zeros(0, dtype=np.int64) for _ in range(3)), np.zeros(0, dtype=np.uint64))
     first, last, anchor, hashes = (np.concatenate(x) for x in zip(*out, strict=True)) if out else none
     hashes = hashes * np.uint64(0x94D049BB133111EB)  # anchors have small hashes: spread them over all numbers again
-    return data, first, last, anchor, hashes ^ (hashes >> np.uint64(32)), np.searchsorted(ends, anchor, "right")
+    hashes = (hashes ^ (hashes >> np.uint64(32))) & ~np.uint64(0xFFFF)  # 48 bits tell enough anchors apart and compress better
+    return data, first, last, anchor, hashes, np.searchsorted(ends, anchor, "right")
 
 
 def anchor_size(length: int) -> int:
-    return max(1, length * 2 // 5, length - 62)
+    return max(1, length // 3, length - 62)
 
 
 def _groups(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
@@ -266,7 +267,7 @@ def repeated_stretches(documents: DataFrame, length: int, limit: int, group_byte
             raw, goes_on = data.tobytes(), marks != all_marks
             texts = [raw[a:b] if c else None for a, b, c in zip(first.tolist(), (last + length).tolist(), goes_on.tolist(), strict=True)]
             out = pd.DataFrame({"document": document, "text_hash": text_hash, "start": anchor - begins, "marks": marks.view(np.int64),
-                                "hash": hashes.view(np.int64), "ahead": anchor - first, "text": pd.Series(texts, dtype=object)})
+                                "part": hashes >> np.uint64(33), "ahead": anchor - first, "text": pd.Series(texts, dtype=object)})
             yield out[goes_on | (marks != 0)]
 
     def across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -289,24 +290,25 @@ def repeated_stretches(documents: DataFrame, length: int, limit: int, group_byte
 
     # As many tasks as the session's shuffles have: small ones aren't merged, since each needs room for its queues.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (documents.mapInPandas(own, f"{SPANS}, hash long, ahead long, text binary")
-            .repartition(tasks, "hash").mapInPandas(across, SPANS))
+    return (documents.mapInPandas(own, f"{SPANS}, part int, ahead int, text binary")
+            .repartition(tasks, "part").mapInPandas(across, SPANS))
 
 
 def _remover(length: int):
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        backs = np.arange(length - anchor_size(length) + 1, dtype=np.uint64)
         for batch in batches:
             rows = []
-            for doc_id, text, found in zip(batch["doc_id"], batch["text"], batch["found"], strict=True):
+            for doc_id, text, found, marks in zip(batch["doc_id"], batch["text"], batch["start"], batch["marks"], strict=True):
                 data = (text or "").encode()
                 change = np.zeros(len(data) + 1, dtype=np.int64)
                 if found is not None and len(found):
-                    anchors = np.array([x["start"] for x in found])
-                    marks = np.array([x["marks"] for x in found]).view(np.uint64)
-                    for back in range(length - anchor_size(length) + 1):
-                        starts = anchors[(marks >> np.uint64(back)) & np.uint64(1) != 0] - back
-                        np.add.at(change, starts, 1)
-                        np.add.at(change, starts + length, -1)
+                    step = max(BLOCK // 8, len(data) // 64)  # a long text has few steps, too
+                    for at in range(0, len(found), step):
+                        some = marks[at : at + step].view(np.uint64)
+                        string, back = np.nonzero((some[:, None] >> backs) & np.uint64(1))
+                        starts = found[at + string] - back
+                        change += np.bincount(starts, minlength=len(change)) - np.bincount(starts + length, minlength=len(change))
                 gone = change.cumsum()[:-1] > 0
                 kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
                 spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
@@ -332,5 +334,5 @@ def remove_repeats(documents: DataFrame, length: int = 50, limit: int = 256 << 2
                              F.xxhash64("text").alias("text_hash"))
     found = (repeated_stretches(keyed.select("document", "text_hash", "text"), length, limit, group_bytes)
              .groupBy("document", "text_hash").agg(F.collect_list(F.struct("start", "marks")).alias("found")))
-    return (keyed.join(found, ["document", "text_hash"], "left").select("doc_id", "text", "found")
+    return (keyed.join(found, ["document", "text_hash"], "left").select("doc_id", "text", "found.start", "found.marks")
             .mapInPandas(_remover(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
