@@ -19,8 +19,8 @@ def leading_integer(c, dtype: str = "decimal(38,9)") -> Column:
 def first_decimal_hours(c, default_zero: bool = True) -> Column:
     """First match of digits, a dot and one digit (``'12.57 h'`` gives 12.5), as an
     exact ``decimal(38,1)``. ``'12 h'`` and ``'12,5 h'`` have no match: 0, or
-    ``NULL`` when ``default_zero`` is false."""
-    value = F.regexp_substr(_col(c), F.lit(r"\d+\.\d")).cast("decimal(38,1)")
+    ``NULL`` when ``default_zero`` is false; so has a number of more than 37 digits."""
+    value = F.regexp_substr(_col(c), F.lit(r"\d+\.\d")).try_cast("decimal(38,1)")
     return F.coalesce(value, F.lit(0).cast("decimal(38,1)")) if default_zero else value
 
 

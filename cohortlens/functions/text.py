@@ -56,6 +56,6 @@ def first_lesson_pair(action="action") -> Column:
     token = F.regexp_substr(_col(action), F.lit(r"\d+\.\d+"))
     parts = F.split(token, r"\.")
     return F.when(token.isNotNull(), F.struct(
-        parts.getItem(0).cast("decimal(38,0)").alias("chapter"),
-        parts.getItem(1).cast("decimal(38,0)").alias("number"),
+        parts.getItem(0).try_cast("decimal(38,0)").alias("chapter"),
+        parts.getItem(1).try_cast("decimal(38,0)").alias("number"),
     ))

@@ -203,8 +203,8 @@ def cohort_retention_curve(activity_log: DataFrame, roster: DataFrame, as_of=Non
 
 
 def _chapter(c) -> Column:
-    """Chapter of the first ``digits.digits`` in the text, as a long; NULL when absent."""
-    return F.split(F.regexp_substr(c, F.lit(r"\d+\.\d+")), r"\.").getItem(0).cast("decimal(38,0)").cast("long")
+    """Chapter of the first ``digits.digits`` in the text, as a long; NULL when absent or too long."""
+    return F.split(F.regexp_substr(c, F.lit(r"\d+\.\d+")), r"\.").getItem(0).try_cast("long")
 
 
 def lesson_funnel(activity_log: DataFrame, curriculum: DataFrame, as_of=None) -> DataFrame:

@@ -100,6 +100,19 @@ def progression_deltas(history: DataFrame) -> DataFrame:
                     (F.col("_hours") - F.col("_prev_hours")).cast("double").alias("hours_delta")))
 
 
+def quiz_progress_consistency(history: DataFrame) -> DataFrame:
+    """Platform resets: archived copies of an email whose progress, answered quizzes or
+    available quizzes are lower than in its previous copy, with the three changes."""
+    w = Window.partitionBy("email").orderBy("snapshot_date")
+    counters = {"progress_delta": "members_progression_rate",
+                "answered_delta": "total_number_of_quiz_answered_by_the_member",
+                "available_delta": "total_quiz_amount_on_this_program"}
+    return (distinct_copies(history)
+            .select("email", "snapshot_date", F.lag("snapshot_date").over(w).alias("prev_snapshot_date"),
+                    *((F.col(c) - F.lag(c).over(w)).cast("long").alias(name) for name, c in counters.items()))
+            .where(F.least(*counters) < 0))
+
+
 def weekly_time_spent(deltas: DataFrame) -> DataFrame:
     """Hours per email and calendar week (Monday) from successive-copy deltas."""
     return (deltas.groupBy("email", week_start("snapshot_date").alias("week_start"))

@@ -10,18 +10,20 @@ them). Store layout: see :mod:`cohortlens.sources.store`.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.config import DEFAULT_PROGRAMME, as_date
+from cohortlens.functions import normalise_email
 from cohortlens.operators import audits, indicators, model, snapshots
 from cohortlens.session import new_run_dir
 from cohortlens.sources import exports, store
-from cohortlens.sources.tables import read_table, register_views
+from cohortlens.sources.tables import read_table, register_views, table_path
 
 EXPORT_TABLES = ("activity_log", "members", "progression")
 # Archive names: the progress archive is the progression history.
@@ -123,6 +125,82 @@ def refresh_run(spark: SparkSession, landing: str, store_root: str, export_date)
             .select("table_name", F.lit(e).alias("snapshot_date"), "archived_rows", "current_rows"))
 
 
+# How the platform's download names begin.
+EXPORT_PREFIXES = {"activity_log": "activity_log_export", "members": "members_export", "progression": "progression_export"}
+
+
+def ingest_export_folder(spark: SparkSession, folder: str, store_root: str,
+                         prefixes: Mapping[str, str] = MappingProxyType(EXPORT_PREFIXES)) -> DataFrame:
+    """Load the exports as the platform delivers them, all runs in one flat folder: tell the tables
+    apart by name prefix, archive each export under its run's date with its file of origin, replacing
+    only that date, and publish the current tables.
+
+    Each table takes one read and one write, whatever the number of runs. A table without any file
+    fails the job before anything is written. Returns a row per archived export: ``table_name``,
+    ``run_date``, ``file_name`` (its dated name), ``total_rows`` and ``emails`` (distinct ones).
+    """
+    found = exports.find_exports(spark, folder, prefixes).collect()  # one row per export, no content
+    missing = set(prefixes) - {file["table_name"] for file in found}
+    if missing:
+        raise FileNotFoundError(f"no export of {', '.join(sorted(missing))} in {folder}")
+    results = []
+    for table in prefixes:
+        archive, files = ARCHIVE_NAME[table], [file for file in found if file["table_name"] == table]
+        column, email = store.archive_date_column(archive), "email_du_membre" if table == "activity_log" else "email"
+        clean = exports.clean_event_export if table == "activity_log" else exports.empty_as_null
+        name = F.col("_metadata.file_name")
+        rows = exports.read_export(spark, [file["path"] for file in files], table).select(
+            "*", F.to_date(F.regexp_substr(name, F.lit(r"\d{4}-\d{2}-\d{2}"))).alias(column),
+            name.alias("source_file"), F.col("_metadata.file_modification_time").alias("delivered_at"))
+        store.archive_snapshot(clean(rows), store_root, archive)
+        stored = store.read_history(spark, store_root, archive, origin=True)
+        counts = {(r[column], r["source_file"], r["delivered_at"]): (r["total_rows"], r["emails"]) for r in
+                  stored.groupBy(column, *exports.ORIGIN).agg(F.count("*").alias("total_rows"), F.count_distinct(email).alias("emails"))
+                  .collect()}  # one row per export
+        for file in files:
+            day = file["run_date"]
+            count = counts.get((day, file["source_file"], file["delivered_at"]))
+            if count is None:  # an export without rows replaces its date, too
+                store.archive_snapshot(stored.limit(0), store_root, archive, day)
+            results.append((table, day, f"{table}_{day.isoformat()}.csv", *(count or (0, 0))))
+    store.publish_events(spark, store_root)
+    store.publish_current(spark, store_root, "members")
+    store.publish_current(spark, store_root, "progression_history", current_name="progression")
+    return spark.createDataFrame(results, "table_name string, run_date date, file_name string, total_rows long, emails long")
+
+
+def purge_deleted_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Remove people without a platform account from the event log, the progress export and all
+    dated copies of it.
+
+    Emails are compared trimmed and lower-cased; rows without one belong to nobody and stay. The kept
+    rows are written under ``out`` (a fresh folder in the shared work folder by default), and its table
+    ``purged_accounts`` comes last: once it is there, ``out`` holds every copy and can take the place
+    of the tables under ``root``, which are left as they are. A rerun over ``out`` removes nothing.
+    Returns ``purged_accounts``: rows removed and kept in each dated copy.
+    """
+    out = (out or new_run_dir(spark, "purged")).rstrip("/")
+    members = read_table(spark, root, "members")
+    accounts = members.select(normalise_email("email").alias("_account")).where("_account is not null").distinct()
+    members.write.mode("errorifexists").parquet(table_path(out, "members"))
+    counts = []
+    for name, email, day in (("activity_log", "email_du_membre", F.col("export_date")),
+                             ("progression_history", "email", F.col("snapshot_date")),
+                             ("progression", "email", F.lit(None).cast("date"))):
+        rows, key = read_table(spark, root, name), normalise_email(email)
+        kept = (rows.join(accounts, key == F.col("_account"), "left")
+                .where(F.coalesce(key, F.lit("")).eqNullSafe("") | F.col("_account").isNotNull()).select(*rows.columns))
+        kept.write.mode("errorifexists").parquet(table_path(out, name))
+        for table, sign in ((rows, 1), (read_table(spark, out, name), 0)):
+            counts.append(table.groupBy(day.alias("copy_date")).agg(F.count("*").alias("n"))
+                          .select(F.lit(name).alias("table_name"), "copy_date", F.lit(sign).alias("given"), "n"))
+    given, left = F.sum(F.col("n") * F.col("given")), F.sum(F.col("n") * (1 - F.col("given")))
+    (reduce(DataFrame.unionByName, counts).groupBy("table_name", "copy_date")
+     .agg((given - left).alias("removed_rows"), left.alias("kept_rows"))
+     .write.mode("errorifexists").parquet(table_path(out, "purged_accounts")))
+    return read_table(spark, out, "purged_accounts")
+
+
 def file_manifest(spark: SparkSession, store_root: str) -> DataFrame:
     """Rewrite and return the manifest of the store's current files."""
     return store.file_manifest(spark, store_root)
@@ -192,6 +270,6 @@ def validate_event_export(spark: SparkSession, root: str, out: str | None = None
 
 __all__ = [
     "backfill_event_exports", "dashboard_refresh", "export_location", "file_manifest",
-    "ingest_event_export", "ingest_members_export", "ingest_progression_export", "refresh_run",
+    "ingest_event_export", "ingest_export_folder", "ingest_members_export", "ingest_progression_export", "purge_deleted_accounts", "refresh_run",
     "validate_event_export", "as_date",
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_PROGRAMME
 from cohortlens.functions import normalise_email
-from cohortlens.operators import audits, eventlog, indicators, lapse, model, reports, snapshots
+from cohortlens.operators import audits, eventlog, follow_up, indicators, lapse, model, reports, snapshots
 from cohortlens.operators.timeseries import EVENT_ORDER
 from cohortlens.plans.views import load_member_events, shared_member_events
 from cohortlens.session import new_run_dir
@@ -95,6 +95,16 @@ def reminder_list(spark: SparkSession, root: str, as_of=None, programme: str = D
     return audits.reminder_list(_t(spark, root, "activity_log"), _t(spark, root, "roster"), as_of, programme)
 
 
+def follow_up_history(spark: SparkSession, root: str, programme: str = DEFAULT_PROGRAMME) -> DataFrame:
+    """Per past export run and cohort: members active, due a reminder or without activity, as known then."""
+    return follow_up.follow_up_history(_t(spark, root, "activity_log"), _t(spark, root, "roster"), programme)
+
+
+def reminder_effect(spark: SparkSession, root: str, as_of=None, programme: str = DEFAULT_PROGRAMME) -> DataFrame:
+    """Logins in the week after a run, of members on its reminder list and of members never listed."""
+    return follow_up.reminder_effect(_t(spark, root, "activity_log"), _t(spark, root, "roster"), as_of, programme)
+
+
 # --- progress page -------------------------------------------------------------
 
 def section_distribution(spark: SparkSession, root: str, as_of=None, programme: str = DEFAULT_PROGRAMME) -> DataFrame:
@@ -131,6 +141,11 @@ def progression_deltas(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.progression_deltas(_t(spark, root, "progression_history"))
 
 
+def quiz_progress_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Archived progress copies in which a member's progress or quiz counters dropped."""
+    return snapshots.quiz_progress_consistency(_t(spark, root, "progression_history"))
+
+
 def weekly_time_spent(spark: SparkSession, root: str) -> DataFrame:
     """Hours per member and week over the whole archive."""
     return snapshots.weekly_time_spent(snapshots.progression_deltas(_t(spark, root, "progression_history")))

@@ -346,3 +346,46 @@ SELECT ch.programme, ch.chapter,
        (SELECT count(DISTINCT email) FROM v2 WHERE v2.programme = ch.programme AND v2.chapter = ch.chapter) AS viewers,
        (SELECT count(*) FROM top WHERE top.programme = ch.programme AND top.top >= ch.chapter) AS reached
 FROM ch"""
+
+_KNOWN = f"""runs AS (SELECT DISTINCT export_date AS run_date FROM activity_log),
+q AS (SELECT {_norm('email_du_membre')} AS email, export_date, max(CAST({ts_sql('fait_le')} AS DATE)) AS day
+      FROM activity_log WHERE programme = {P} AND {sec_sql('duree_action')} NOT IN (0, 3600)
+      AND {ts_sql('fait_le')} IS NOT NULL GROUP BY 1, 2)"""
+
+FOLLOW_UP_HISTORY = f"""
+WITH {_KNOWN},
+m AS (SELECT {_norm('email')} AS email, numero_groupe AS group_number, min(date_acces) AS access
+      FROM roster WHERE {_norm('email')} <> '' GROUP BY 1, 2),
+s AS (SELECT r.run_date, m.group_number, m.email, max(q.day) AS last_event
+      FROM runs r JOIN m ON m.access <= r.run_date
+      LEFT JOIN q ON q.email = m.email AND q.export_date <= r.run_date GROUP BY 1, 2, 3)
+SELECT run_date, group_number, count(*) AS members,
+       count(*) FILTER (WHERE run_date - last_event <= 4) AS active,
+       count(*) FILTER (WHERE run_date - last_event > 4) AS to_remind,
+       count(*) FILTER (WHERE last_event IS NULL) AS no_activity
+FROM s GROUP BY 1, 2"""
+
+REMINDER_EFFECT = f"""
+WITH {_KNOWN},
+m AS (SELECT {_norm('email')} AS email, min(date_acces) AS access FROM roster WHERE {_norm('email')} <> '' GROUP BY 1),
+s AS (SELECT r.run_date, m.email, coalesce(r.run_date - max(q.day) > 4, true) AS listed
+      FROM runs r JOIN m ON m.access <= r.run_date
+      LEFT JOIN q ON q.email = m.email AND q.export_date <= r.run_date GROUP BY 1, 2),
+l AS (SELECT {_norm('email_du_membre')} AS email, CAST({ts_sql('fait_le')} AS DATE) AS day, count(*) AS n
+      FROM activity_log WHERE export_date <= {D} AND {login_sql()} AND {ts_sql('fait_le')} IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT s.run_date, s.email, s.listed,
+             NOT bool_or(s.listed) OVER (PARTITION BY s.email ORDER BY s.run_date) AS never,
+             coalesce((SELECT sum(n) FROM l WHERE l.email = s.email AND l.day BETWEEN s.run_date + 1 AND s.run_date + 7), 0) AS logins
+      FROM s)
+SELECT r.run_date, count(*) FILTER (WHERE listed) AS listed, avg(logins) FILTER (WHERE listed) AS listed_avg_logins,
+       count(*) FILTER (WHERE never) AS never_listed, avg(logins) FILTER (WHERE never) AS never_avg_logins
+FROM runs r LEFT JOIN c ON c.run_date = r.run_date WHERE r.run_date + 7 < {D} GROUP BY 1"""
+
+QUIZ_PROGRESS_CONSISTENCY = """
+WITH h AS (SELECT DISTINCT ON (email, snapshot_date) email, snapshot_date, members_progression_rate AS p,
+                  total_number_of_quiz_answered_by_the_member AS a, total_quiz_amount_on_this_program AS t
+           FROM progression_history),
+c AS (SELECT email, snapshot_date, lag(snapshot_date) OVER w AS prev_snapshot_date, CAST(p - lag(p) OVER w AS BIGINT) AS progress_delta,
+             CAST(a - lag(a) OVER w AS BIGINT) AS answered_delta, CAST(t - lag(t) OVER w AS BIGINT) AS available_delta
+      FROM h WINDOW w AS (PARTITION BY email ORDER BY snapshot_date))
+SELECT * FROM c WHERE progress_delta < 0 OR answered_delta < 0 OR available_delta < 0"""
