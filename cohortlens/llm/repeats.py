@@ -3,7 +3,9 @@
 Every stretch of ``length`` bytes is compared with all others of the corpus. To spread them over
 tasks, each stretch is dealt out by its anchor: of the short strings inside it, the one with the
 least hash, so equal stretches meet. Neighbouring stretches with one anchor travel as one string.
-Anchors that only one document holds are dropped beforehand by a filter.
+Whatever a string holds around its anchor that no other document has is dropped beforehand by a
+filter: each stretch reaches at least half of its other bytes to one side of the anchor, so it can
+only be elsewhere if the anchor with that many bytes on that side is.
 
 A task sorts the suffixes of its strings by external induction. A queue on disk holds the suffixes
 that start at one distance from the anchor, in order, each with the length of the prefix it shares
@@ -178,10 +180,11 @@ def _hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 def _anchored(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """The strings of some documents: joined text, first and last start of a stretch, anchor, the
-    anchor's hash, and the document's position in ``texts``."""
+    document's position in ``texts``, the anchor's hash, and the hashes of the anchor with the bytes
+    before and behind it (0 where no stretch of the string reaches that far)."""
     data, ends = np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum([len(t) for t in texts])
     short = anchor_size(length)
-    window = length - short + 1
+    window, side = length - short + 1, side_size(length)
     inside = np.ones(max(0, len(data) - length + 1), dtype=bool)
     for end in ends.tolist():
         inside[max(0, end - length + 1) : end] = False
@@ -199,18 +202,26 @@ def _anchored(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         anchor = start + offset[start]
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
         last = np.append(first[1:], len(start))[: len(first)] - 1
-        out.append((start[first] + at, start[last] + at, anchor[first] + at, hashes[anchor[first]]))
-    none = (*(np.zeros(0, dtype=np.int64) for _ in range(3)), np.zeros(0, dtype=np.uint64))
-    first, last, anchor, hashes = (np.concatenate(x) for x in zip(*out, strict=True)) if out else none
-    hashes = hashes * np.uint64(0x94D049BB133111EB)  # anchors have small hashes: spread them over all numbers again
-    hashes = (hashes ^ (hashes >> np.uint64(32))) & ~np.uint64(0xFFFF)  # 48 bits tell enough anchors apart and compress better
-    return data, first, last, anchor, hashes, np.searchsorted(ends, anchor, "right")
+        first, last, anchor = start[first], start[last], anchor[first]
+        wide = np.append(_hashes(data[at : at + SLICE + length - 1], short + side) | np.uint64(1 << 16), np.uint64(0))
+        wide &= ~np.uint64(0xFFFF)  # 48 bits tell enough of them apart and compress better
+        before = wide[np.where(anchor - first >= side, anchor - side, -1)]
+        behind = wide[np.where(anchor - last < side, anchor, -1)]
+        out.append((first + at, last + at, anchor + at, hashes[anchor], before, behind))
+    none = (*(np.zeros(0, dtype=np.int64) for _ in range(3)), *(np.zeros(0, dtype=np.uint64) for _ in range(3)))
+    first, last, anchor, *hashes = (np.concatenate(x) for x in zip(*out, strict=True)) if out else none
+    return data, first, last, anchor, np.searchsorted(ends, anchor, "right"), *hashes
 
 
 def anchor_size(length: int) -> int:
     return max(1, length // 3, length - 62)
 
 
+def side_size(length: int) -> int:
+    """Bytes on one side of the anchor that a stretch holds at least, on the side where it has more."""
+    return (length - anchor_size(length)) // 2
+
+
 def _groups(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
     """Documents with about ``size`` bytes together, as one table each."""
     waiting, total = [], 0
@@ -235,12 +246,14 @@ def repeated_stretches(documents: DataFrame, length: int, limit: int, group_byte
     """Stretches that a document with a smaller id holds too, for documents (document, text_hash,
     text): ``start`` is an anchor's place in the text, and bit i of ``marks`` the stretch that
     starts i bytes before it."""
-    names = ["document", "text_hash", "start", "marks"]
+    names, side = ["document", "text_hash", "start", "marks"], side_size(length)
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _groups(batches, group_bytes):
-            *_, hashes, row = _anchored(group["text"].tolist(), length)
-            order = np.argsort(hashes, kind="stable")  # rows stay in order
+            *_, row, _, before, behind = _anchored(group["text"].tolist(), length)
+            hashes, row = np.concatenate([before, behind]), np.concatenate([row, row])
+            hashes, row = hashes[hashes != 0], row[hashes != 0]
+            order = np.lexsort((row, hashes))
             hashes, row = hashes[order], row[order]
             first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else order
             last = np.append(first[1:], len(hashes)) - 1 if len(first) else first
@@ -253,8 +266,11 @@ def repeated_stretches(documents: DataFrame, length: int, limit: int, group_byte
     def own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _groups(batches, group_bytes):
             data, *strings = _anchored(group["text"].tolist(), length)
-            passed = filters.value.contains(0, strings[3])
-            first, last, anchor, hashes, row = (x[passed] for x in strings)
+            before, behind = (np.isin(np.arange(len(x)), filters.value.contains(0, x)) & (x != 0) for x in strings[-2:])
+            first, last, anchor, row, hashes = (x[before | behind] for x in strings[:-2])
+            before, behind = before[before | behind], behind[before | behind]
+            # Only the stretches on a side that passed go on.
+            first, last = np.where(before, first, np.maximum(first, anchor - side + 1)), np.where(behind, last, np.minimum(last, anchor - side))
             if not len(first):
                 continue
             begins = np.cumsum([0, *map(len, group["text"])])[row]
@@ -267,7 +283,7 @@ def repeated_stretches(documents: DataFrame, length: int, limit: int, group_byte
             raw, goes_on = data.tobytes(), marks != all_marks
             texts = [raw[a:b] if c else None for a, b, c in zip(first.tolist(), (last + length).tolist(), goes_on.tolist(), strict=True)]
             out = pd.DataFrame({"document": document, "text_hash": text_hash, "start": anchor - begins, "marks": marks.view(np.int64),
-                                "part": hashes >> np.uint64(33), "ahead": anchor - first, "text": pd.Series(texts, dtype=object)})
+                                "part": hashes * np.uint64(0x94D049BB133111EB) >> np.uint64(33), "ahead": anchor - first, "text": pd.Series(texts, dtype=object)})
             yield out[goes_on | (marks != 0)]
 
     def across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

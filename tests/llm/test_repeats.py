@@ -43,7 +43,7 @@ def test_induction_finds_every_stretch(monkeypatch, length, letters, block):
     monkeypatch.setattr(repeats, "SLICE", 10 * block)
     monkeypatch.setattr(repeats, "BLOCK", block)  # small blocks: queues are read and written in many pieces
     texts = [t.encode() for t in [*mixed(random.Random(length), letters, length, 15), "", "a" * 3 * length, "a" * 2 * length]]
-    data, first, last, anchor, _, row = _anchored(texts, length)
+    data, first, last, anchor, row, *_ = _anchored(texts, length)
     strings = Strings(length)
     strings.add(strings.add_text(data) + anchor, anchor - first, last + length - anchor, row)
     begins = np.cumsum([0, *map(len, texts)])
