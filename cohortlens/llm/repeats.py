@@ -178,6 +178,12 @@ def _hashes(data: np.ndarray, size: int) -> np.ndarray:
     return whole ^ (whole >> np.uint64(29))
 
 
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash of two hashes in the upper 48 bits, never 0."""
+    both = (first * np.uint64(0x94D049BB133111EB) + second) * np.uint64(0xD6E8FEB86659FD93)
+    return ((both ^ (both >> np.uint64(32))) | np.uint64(1 << 16)) & ~np.uint64(0xFFFF)
+
+
 def _anchored(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """The strings of some documents: joined text, first and last start of a stretch, anchor, the
     document's position in ``texts``, the anchor's hash, and the hashes of the anchor with the bytes
@@ -203,11 +209,10 @@ def _anchored(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
         last = np.append(first[1:], len(start))[: len(first)] - 1
         first, last, anchor = start[first], start[last], anchor[first]
-        wide = np.append(_hashes(data[at : at + SLICE + length - 1], short + side) | np.uint64(1 << 16), np.uint64(0))
-        wide &= ~np.uint64(0xFFFF)  # 48 bits tell enough of them apart and compress better
-        before = wide[np.where(anchor - first >= side, anchor - side, -1)]
-        behind = wide[np.where(anchor - last < side, anchor, -1)]
-        out.append((first + at, last + at, anchor + at, hashes[anchor], before, behind))
+        least = hashes[anchor]
+        before = np.where(anchor - first >= side, _joined(hashes[np.maximum(anchor - side, 0)], least), np.uint64(0))
+        behind = np.where(anchor - last < side, _joined(least, hashes[np.minimum(anchor + side, len(hashes) - 1)]), np.uint64(0))
+        out.append((first + at, last + at, anchor + at, least, before, behind))
     none = (*(np.zeros(0, dtype=np.int64) for _ in range(3)), *(np.zeros(0, dtype=np.uint64) for _ in range(3)))
     first, last, anchor, *hashes = (np.concatenate(x) for x in zip(*out, strict=True)) if out else none
     return data, first, last, anchor, np.searchsorted(ends, anchor, "right"), *hashes
@@ -223,16 +228,16 @@ def side_size(length: int) -> int:
 
 
 def _groups(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
-    """Documents with about ``size`` bytes together, as one table each."""
-    waiting, total = [], 0
+    """Documents with about ``size`` bytes together, as one table each, of at most 65,536 rows."""
+    waiting, total, rows = [], 0, 0
     for batch in batches:
         encoded = batch.assign(text=[(t or "").encode() for t in batch["text"]])
         start = 0
         for i, n in enumerate(map(len, encoded["text"]), 1):
-            total += n
-            if total >= size:
+            total, rows = total + n, rows + 1
+            if total >= size or rows == 1 << 16:
                 yield pd.concat([*waiting, encoded.iloc[start:i]])
-                waiting, total, start = [], 0, i
+                waiting, total, rows, start = [], 0, 0, i
         if start < len(encoded):
             waiting.append(encoded.iloc[start:])
     if waiting:
@@ -251,12 +256,11 @@ def repeated_stretches(documents: DataFrame, length: int, limit: int, group_byte
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _groups(batches, group_bytes):
             *_, row, _, before, behind = _anchored(group["text"].tolist(), length)
-            hashes, row = np.concatenate([before, behind]), np.concatenate([row, row])
-            hashes, row = hashes[hashes != 0], row[hashes != 0]
-            order = np.lexsort((row, hashes))
-            hashes, row = hashes[order], row[order]
-            first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else order
-            last = np.append(first[1:], len(hashes)) - 1 if len(first) else first
+            row = row.astype(np.uint64)  # a group's rows fit the 16 bits that the hashes leave free
+            found = np.sort(np.concatenate([before[before != 0] | row[before != 0], behind[behind != 0] | row[behind != 0]]))
+            hashes, row = found & ~np.uint64(0xFFFF), found & np.uint64(0xFFFF)
+            first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+            last = np.append(first[1:], len(hashes))[: len(first)] - 1
             yield pd.DataFrame({"hash": hashes[first].view(np.int64), "documents": 1 + (row[first] != row[last])})
 
     shared = (documents.select("text").mapInPandas(anchors, "hash long, documents int")
