@@ -112,3 +112,10 @@ def test_normalise_email(spark):
 def test_rounded_mean_is_exact_half_up(spark, total, count, places, divide, expected):
     df = spark.createDataFrame([(total, count)], "t long, n long")
     assert df.select(rounded_mean("t", "n", places, divide).alias("r")).first().r == expected
+
+
+def test_a_number_too_long_for_its_type_is_no_number(spark):
+    digits = "9" * 45
+    assert one(spark, first_decimal_hours, f"{digits}.5 h") == 0
+    assert one(spark, lambda c: first_decimal_hours(c, default_zero=False), f"{digits}.5 h") is None
+    assert one(spark, first_lesson_pair, f"Consultation de la leçon {digits}.1") == (None, 1)
