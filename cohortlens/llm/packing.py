@@ -7,6 +7,10 @@ room. A dual-feasible function gives a lower bound for the number of sequences t
 group needs. The sequences that a group used beyond its bound, and its emptiest one, are
 dissolved; their pieces meet those of other groups and are packed again. This goes on until
 one group is left or a round saves no sequence, so the waste of single groups is gathered up.
+
+Groups are dealt by a hash, or, for documents in training order, are stretches of that order:
+a sequence then holds documents that training reads at about the same time, and sequences
+are numbered along the run.
 """
 
 from __future__ import annotations
@@ -21,33 +25,44 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tables import stored
+from cohortlens.llm.tables import in_written_order, stored
 from cohortlens.llm.tokens import byte_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+ORDERED = f"{PIECES}, place long, ids array<int>"
+#: Sequence numbers leave this many bits for the piece of a document: enough for the longest text that a row can hold.
+PIECE_BITS = 21
 
 
-def pieces(documents: DataFrame, ranks: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pieces(documents: DataFrame, ranks: str, capacity: int = 2048, end_id: int = 0, ordered: bool = False) -> DataFrame:
     """Tokenise whole texts and cut them into pieces of at most ``capacity`` ids.
 
     ``documents`` has doc_id and text; ``ranks`` is the path of a ``.tiktoken`` file. A null
-    text counts as empty and gives one piece with the end id alone.
+    text counts as empty and gives one piece with the end id alone. With ``ordered``, the rows
+    of ``documents`` are in training order: pieces also have ``place``, their document's number
+    in it, which tells the copies of a document apart, and their token ``ids``.
     """
+    columns = [c.split()[0] for c in (ORDERED if ordered else PIECES).split(", ")]
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = byte_encoder(ranks).encode_ordinary
+        table = lambda rows: pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, text, *place in batch.itertuples(index=False):
                 ids = np.array([*encode(text or ""), end_id], dtype="<u4")
                 at, number = 0, 0
                 while at < len(ids):
                     to = at + (len(ids) - at - 1) % capacity + 1
-                    rows.append((doc_id, number, at, to - at, zlib.crc32(ids[at:to])))
+                    rows.append((doc_id, number, at, to - at, zlib.crc32(ids[at:to]), *place, *([ids[at:to].astype("i4")] if ordered else [])))
                     at, number = to, number + 1
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+                if ordered and len(rows) > 2000:  # bounds the ids that a task holds
+                    yield table(rows)
+                    rows = []
+            yield table(rows)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES)
+    documents = in_written_order(documents, "doc_id", "text") if ordered else documents.select("doc_id", "text")
+    return documents.withColumn("doc_id", F.col("doc_id").cast("long")).mapInPandas(cut, ORDERED if ordered else PIECES)
 
 
 def least_sequences(lengths: np.ndarray, capacity: int) -> int:
@@ -92,7 +107,8 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 def _placer(turn: int, capacity: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     """The packing of one group, in which the pieces of sequences to dissolve are marked ``open``."""
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop(columns="group").sort_values(["length", "doc_id", "piece", "ids_crc32"])
+        ordered = "place" in rows.columns
+        rows = rows.drop(columns="group").sort_values(["length", *(["place"] if ordered else ["doc_id"]), "piece", "ids_crc32"])
         lengths = rows["length"].to_numpy()
         sequence, offset, room = best_fit(lengths, capacity)
         dissolved = np.zeros(len(room), dtype=bool)
@@ -100,8 +116,11 @@ def _placer(turn: int, capacity: int) -> Callable[[tuple, pd.DataFrame], pd.Data
         emptiest = np.argsort(-room, kind="stable")
         dissolved[emptiest[: 1 + np.searchsorted(np.cumsum(room[emptiest]), excess)]] = True
         dissolved &= room > 0
-        return rows.assign(sequence_id=(turn << 52) + (int(key[0]) << 24) + sequence, offset=offset,
-                           open=dissolved[sequence])
+        if ordered:  # a sequence is numbered by the first of its pieces
+            number = (rows["place"] * 2**PIECE_BITS + rows["piece"]).groupby(sequence).transform("min")
+        else:
+            number = (turn << 52) + (int(key[0]) << 24) + sequence
+        return rows.assign(sequence_id=number, offset=offset, open=dissolved[sequence])
 
     return place
 
@@ -110,15 +129,20 @@ def pack(items: DataFrame, capacity: int = 2048, group_size: int = 4000) -> Data
     """Add ``sequence_id`` and ``offset`` to the rows of :func:`pieces`.
 
     Sequence ids are unique, not consecutive; the pieces of a sequence leave no gap. Repeated
-    rows are packed each for itself.
+    rows are packed each for itself. Pieces in training order are packed with others nearby;
+    their sequence ids rise along it, and the result is sorted by them.
     """
-    schema = f"{PIECES}, sequence_id long, offset long, open boolean"
-    waiting, packed, before = stored(items, "pieces"), None, math.inf
+    items, ordered = stored(items, "pieces"), "place" in items.columns
+    schema = f"{PIECES}, {'place long, ' * ordered}sequence_id long, offset long, open boolean"
+    waiting, packed, before = items.drop("ids"), None, math.inf
     number = waiting.count()
+    documents = (items.agg(F.max("place")).first()[0] or 0) + 1 if ordered else 0
     for turn in itertools.count():
         groups = max(1, math.ceil(number / group_size))
-        # Row numbers of the stored table deal out pieces evenly, whatever repeats among them.
-        group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
+        if ordered:
+            group = F.floor(F.col("place") / math.ceil(documents / groups))
+        else:  # row numbers of the stored table deal out pieces evenly, whatever repeats among them
+            group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
         done = stored(waiting.withColumn("group", group).groupBy("group").applyInPandas(_placer(turn, capacity), schema), "packed")
         # Each sequence has one piece at offset 0.
         first = F.col("offset") == 0
@@ -127,5 +151,9 @@ def pack(items: DataFrame, capacity: int = 2048, group_size: int = 4000) -> Data
         kept = (done if last else done.where(~F.col("open"))).drop("open")
         packed = kept if packed is None else packed.unionByName(kept)
         if last:
-            return packed
+            break
         waiting, before = done.where("open").drop("open", "sequence_id", "offset"), dissolved
+    if not ordered:
+        return packed
+    return (packed.join(items.select("place", "piece", "ids"), ["place", "piece"])
+            .repartitionByRange("sequence_id").sortWithinPartitions("sequence_id", "offset"))

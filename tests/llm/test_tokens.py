@@ -69,6 +69,36 @@ def test_packing_places_every_piece(documents, empty):
     assert pack(pieces(empty, ranks)).count() == 0
 
 
+def test_pieces_agree_with_the_tokenizers_library(spark, corpus):
+    table = spark.createDataFrame(list(enumerate(corpus)), "doc_id long, text string")
+    found = pieces(table, f"{FOLDER}/byte_bpe_50k.tiktoken").toPandas().sort_values(["doc_id", "piece"])
+    expected = []
+    for i, ids in enumerate(reference("byte_bpe_50k.json", corpus)):
+        ids = np.array([*ids, 0], dtype="<u4")
+        cuts = [0, *range((len(ids) - 1) % 2048 + 1, len(ids) + 1, 2048)]
+        expected += [(i, n, a, b - a, zlib.crc32(ids[a:b])) for n, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
+    assert list(found.itertuples(index=False, name=None)) == expected
+
+
+def test_packing_keeps_the_training_order(spark, corpus, scratch):
+    # Every text comes up several times; the table is written in training order, over several files.
+    texts = [corpus[i * 7 % len(corpus)] for i in range(1500)]
+    table = spark.createDataFrame([(i * 7 % len(corpus), t, i) for i, t in enumerate(texts)], "doc_id long, text string, at long")
+    table.repartitionByRange(12, "at").sortWithinPartitions("at").write.parquet(f"{scratch}/ordered")
+    packed = pack(pieces(spark.read.parquet(f"{scratch}/ordered"), f"{FOLDER}/byte_bpe_50k.tiktoken", ordered=True), group_size=200)
+    packed = packed.toPandas()
+    assert packed["sequence_id"].is_monotonic_increasing
+    order = packed.groupby("sequence_id")["place"].agg(["min", "max"])
+    assert order["min"].is_monotonic_increasing
+    assert (order["max"] - order["min"] <= 200).mean() > 0.9
+    for _, sequence in packed.groupby("sequence_id"):
+        assert list(sequence["offset"]) == [0, *sequence["length"].cumsum()[:-1]]
+        assert sequence["length"].sum() <= 2048
+    assert packed["sequence_id"].nunique() <= 1.01 * least_sequences(packed["length"].to_numpy(), 2048) + 1
+    read = packed.sort_values(["place", "piece"]).groupby("place")["ids"]
+    assert [np.concatenate(list(ids)).tolist() for _, ids in read] == [[*ids, 0] for ids in reference("byte_bpe_50k.json", texts)]
+
+
 def test_packing_goes_on_while_sequences_are_saved(spark):
     items = spark.createDataFrame([(i, 0, 0, 10, 0) for i in range(3000)], PIECES)
     packed = pack(items, capacity=100, group_size=15).toPandas()
