@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT_PROGRAMME
 from cohortlens.functions import normalise_email
-from cohortlens.operators import audits, eventlog, follow_up, indicators, lapse, model, reports, snapshots
+from cohortlens.operators import audits, eventlog, follow_up, indicators, lapse, model, reports, segments, snapshots
 from cohortlens.operators.timeseries import EVENT_ORDER
 from cohortlens.plans.views import load_member_events, shared_member_events
 from cohortlens.session import new_run_dir
@@ -126,6 +126,13 @@ def member_scorecard(spark: SparkSession, root: str, as_of=None, programme: str
         me, indicators.worked_days_ratio(me, as_of), cohorts, members)
 
 
+def learner_segments(spark: SparkSession, root: str, as_of=None, programme: str = DEFAULT_PROGRAMME, k: int = 4) -> DataFrame:
+    """Learners in ``k`` segments of similar weekly hours, progress and days worked."""
+    measures = {"time_spent_7days": 0.0, "progress": 0, "worked_days": 0.0}
+    rows = member_scorecard(spark, root, as_of, programme).select("full_name", "group_number", *measures).fillna(measures)
+    return segments.segment_rows(rows.checkpoint(), list(measures), k)
+
+
 def quiz_completion_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Quiz completion per roster cohort."""
     return reports.quiz_completion_by_cohort(_t(spark, root, "progression"), _t(spark, root, "roster"))
