@@ -7,8 +7,9 @@ number of seven digits or more. Gradient-boosted trees score a proposal by its f
 cover a strict match, without seeing the signs that make it strict (the ``@``, the ``+``, the
 check digit), so they find data of the same shape and surroundings that the strict formats
 miss. To them an address reads the same in either spelling, and one that is plainly written out
-is no example of ordinary text. A threshold for each generator is set on the proposals of all documents, so that nine
-in ten above it are strict matches.
+is no example of ordinary text. Numbers that fail the check of their kind are never proposed. A threshold
+for each generator is set on the proposals of all documents. It allows for unmarked data being as common
+as marked data: see :func:`_threshold`.
 
 The trees are fitted on a bounded sample of proposals, in which strict matches have their place
 however rare they are, and turned into column expressions, so scanning is one pass without a shuffle.
@@ -79,6 +80,12 @@ def _valid(kind: str, value: Column) -> Column:
             "phone": F.length(digits).between(9, 15)}[kind]
 
 
+def _shape(value: Column) -> Column:
+    """The place in ``KINDS`` of what a loose number looks like: four short parts an ip, 13 digits or more a card."""
+    return (F.when(value.rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"), 1)
+            .when(F.length(F.regexp_replace(value, "[^0-9]", "")) >= 13, 2).otherwise(3))
+
+
 def _overlaps(span: Column, spans: Column) -> Column:
     return F.exists(spans, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
 
@@ -94,7 +101,7 @@ def _features(text: Column, span: Column, value: Column) -> Column:
 
 def _proposals(documents: DataFrame, text: Column) -> DataFrame:
     """Add ``strict`` (checked spans with kind) and, for each generator, its spans with features, ``known``
-    (covers a strict match) and ``spelled`` (an address that is plainly written out)."""
+    (covers a strict match), ``spelled`` (an address that is plainly written out) and ``shape`` (its place in ``KINDS``)."""
     rows = documents.select(F.struct("*").alias("document"), F.coalesce(text, F.lit("")).alias("text"))
     patterns = STRICT | LOOSE
     rows = rows.withColumns({f"found_{k}": matches(F.col("text"), p, F.col("text").rlike(SIGNS[k]) if k in SIGNS else None)
@@ -106,18 +113,53 @@ def _proposals(documents: DataFrame, text: Column) -> DataFrame:
                                      F.lit(k).alias("kind"), F.lit(True).alias("strict"))) for i, k in enumerate(KINDS)))
     rows = rows.withColumn("strict", strict).drop(*(f"found_{k}" for k in patterns), *KINDS)
 
+    def possible(s: Column) -> Column:  # a number that fails the check of its kind is none, whatever surrounds it
+        shape = _shape(s["value"])
+        return _overlaps(s, F.col("strict")) | F.when(shape == 1, _valid("ip", s["value"])).when(
+            shape == 2, _valid("card", s["value"])).otherwise(True)
+
     def judged(generator: str, s: Column) -> Column:
-        value, spelled = s["value"], F.lit(False)
+        value, spelled, shape = s["value"], F.lit(False), F.lit(0)
+        if generator == "number":
+            shape = _shape(value)
         if generator == "address":
             value = F.regexp_replace(F.regexp_replace(value, _AT, "@"), _DOT, ".")
             spelled = value.contains(".") & s["value"].rlike(rf"[(\[]at[)\]]|{_DOT}")
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), _features(F.col("text"), s, value).alias("features"),
-                        _overlaps(s, F.col("strict")).alias("known"), spelled.alias("spelled"))
+                        _overlaps(s, F.col("strict")).alias("known"), spelled.alias("spelled"), shape.alias("shape"))
 
+    rows = rows.withColumn("number", F.filter("number", possible))
     return rows.withColumns({k: F.transform(k, lambda s: judged(k, s)) for k in LOOSE})
 
 
-def fit_judge(documents: DataFrame, text: Column, key: Column | None = None, max_examples: int = 5_000, precision: float = 0.9) -> Judge:
+def _threshold(steps: list[tuple[int, float, int]], least_share: float) -> int | None:
+    """The lowest score step to report, from (step, strict matches, proposals) by falling step.
+
+    Strict matches are only the marked part of the personal data, so what they have around them at the
+    same score is mostly unmarked data and no error. The share of strict matches that a strict match
+    typically sees at its score tells how much of the data is marked; a step belongs to personal data if it
+    has at least half that share. Unless nine in ten proposals are strict matches, ordinary text must be in
+    evidence too: without proposals below the threshold, in which strict matches are at least ten times rarer, or
+    with a share under ``least_share``, nothing tells unmarked data from ordinary text, and there is no threshold.
+    """
+    marked = sum(known for _, known, _ in steps)
+    if not marked:
+        return None
+    typical = sum(known * known / every for _, known, every in steps) / marked
+    best, gain, inside, total, at = 0.0, 0.0, (0.0, 0), (0.0, 0), None
+    for step, known, every in steps:
+        gain += known - typical / 2 * every
+        total = total[0] + known, total[1] + every
+        if gain > best:
+            best, inside, at = gain, total, step
+    if at is None:
+        return None
+    share, below = inside[0] / inside[1], total[1] - inside[1]
+    apart = below and (total[0] - inside[0]) / below <= share / 10
+    return at if share >= 0.9 or (apart and share >= least_share) else None
+
+
+def fit_judge(documents: DataFrame, text: Column, key: Column | None = None, max_examples: int = 5_000, least_share: float = 0.2) -> Judge:
     """Fit the trees on a bounded sample of the proposals and set their thresholds on all of them.
 
     The sample holds at most ``max_examples`` proposals of each generator that cover a strict match
@@ -151,11 +193,9 @@ def fit_judge(documents: DataFrame, text: Column, key: Column | None = None, max
     steps = (rows.groupBy("generator", F.floor(judge.score(F.col("features")) * 50).alias("step"))
              .agg(F.sum("known").alias("known"), F.count("*").alias("all")).orderBy(F.desc("step")).collect())
     for generator in LOOSE:
-        known = every = 0
-        for step in (s for s in steps if s["generator"] == generator):
-            known, every = known + step["known"], every + step["all"]
-            if known >= precision * every and step["step"] >= 25:
-                judge.thresholds[generator] = step["step"] / 50
+        threshold = _threshold([(s["step"], s["known"], s["all"]) for s in steps if s["generator"] == generator], least_share)
+        if threshold is not None:
+            judge.thresholds[generator] = threshold / 50
     return judge
 
 
@@ -166,12 +206,9 @@ def personal_data(documents: DataFrame, text: Column, judge: Judge) -> DataFrame
     spans = [F.col("strict")]
     for generator, threshold in judge.thresholds.items():
         added = F.filter(generator, lambda s: ~s["known"] & (judge.score(s["features"]) >= threshold))
-        digits, dots = (lambda s: s["features"][1]), (lambda s: s["features"][2])
-        rank = (lambda s: F.lit(0)) if generator == "address" else (
-            lambda s: F.when((dots(s) == 3) & (digits(s) <= 12), 1).when(digits(s) >= 13, 2).otherwise(3))
         spans.append(F.transform(added, lambda s: F.struct(
-            rank(s).alias("rank"), s["start"].alias("start"), s["end"].alias("end"),
-            F.element_at(F.array(*map(F.lit, KINDS)), rank(s) + 1).alias("kind"), F.lit(False).alias("strict"))))
+            s["shape"].alias("rank"), s["start"].alias("start"), s["end"].alias("end"),
+            F.element_at(F.array(*map(F.lit, KINDS)), s["shape"] + 1).alias("kind"), F.lit(False).alias("strict"))))
     return rows.select("document", "text", F.array_sort(F.concat(*spans)).alias("spans"))
 
 
