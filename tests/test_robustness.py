@@ -48,6 +48,16 @@ def test_attendance_pivot(spark):
     assert sorted(map(tuple, found.collect())) == [("Ana", "1", 1, 0), ("Bo", None, 0, 0)]
 
 
+def test_attendance_pivot_groups_by_member_alone(spark):
+    last = dt.date(2025, 2, 2)
+    came = {1, 2, 60, 61, 64, 70}
+    rows = [("Ana", "1", last - dt.timedelta(days=n), int(n in came)) for n in range(72)]
+    calendar = spark.createDataFrame(rows, "full_name string, group_number string, date date, binary_connexion int")
+    found = indicators.attendance_pivot(calendar, last, 70)
+    assert list(found.first())[2:] == [int(n in came) for n in range(70, 0, -1)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate ") == 1
+
+
 def test_recent_login_totals_by_hand(spark):
     at = lambda d, h: dt.datetime(2025, 2, d, h) if d else None
     rows = [("Ana", "Connexion", at(1, 9)), ("Ana", "Connexion", at(1, 9)), ("Ana", "Quiz", at(1, 10)), ("Ana", "Connexion", at(2, 9)),
