attendance_calendar_with_lessons: shuffle one short row for each hour

Symptom: attendance_calendar_with_lessons shuffles far more than it reads.
Evidence: After events were put in order within an hour, the first, the last and every counted event of each hour were shuffled again with all their texts: 12 of 51 MB over 600,000 events.
Fix: The last event of an hour now stands for it, with the number of events that count; hours need only their time to be put in order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1782 -> 1291 s, shuffle 8.52 -> 4.21 GB, spill 0.44 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 58 -> 52 s, peak JVM execution memory of a task 906 -> 1007 MB; at 6 GB of input CPU 8866 -> 7263 s, shuffle 51.46 -> 25.37 GB, spill 2.15 -> 2.29 GB, read 5.73 -> 5.73 GB, longest task 66 -> 61 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1427 -> 1226 s, shuffle 7.98 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 45 -> 45 s, peak JVM execution memory of a task 1007 -> 1007 MB.

@@ -127,26 +127,25 @@ def previous_event_hits(recent: DataFrame, counted: Column, previous_ok: Callabl
 
     Both conditions are decided before events are put in order, so that each takes over a yes
     or no from the one before it and not a copy of it. Events are put in order within an hour
-    of a name; only the first and last event of each hour are put in order over the whole
-    range. So no task sorts more of one busy account than an hour of events.
+    of a name; the last one then stands for the hour when hours are put in order. So no task
+    sorts more of one busy account than an hour of events.
     """
     time = F.col(order[0])
-    ascending = [F.col(c).asc_nulls_first() for c in order]
-    hour = F.date_trunc("hour", time)
-    in_hour = Window.partitionBy("full_name", hour).orderBy(*ascending)
-    across = Window.partitionBy("full_name", F.when(F.col("inner"), hour)).orderBy(*ascending, "last")
-    return (recent.where(F.col("full_name").isNotNull())
-            .select("full_name", F.col("event").isNotNull().alias("in_range"), F.coalesce("event", "earlier").alias("event"))
-            .where(F.col("event").isNotNull()).select("full_name", "in_range", "event.*")
-            .select("full_name", *order, (F.col("in_range") & counted).alias("counts"),
-                    F.coalesce(previous_ok(F.struct(*order)), F.lit(False)).alias("ok"))
-            .withColumns({"previous": F.lag("ok").over(in_hour), "last": F.lead("ok").over(in_hour).isNull()})
-            .withColumns({"inner": F.col("previous").isNotNull() & ~F.col("last"), "first": F.col("previous").isNull(),
-                          "hit": F.col("counts") & F.coalesce("previous", F.lit(False))})
-            .where(~F.col("inner") | F.col("hit"))  # the others are neither counted nor followed by another hour
-            .withColumn("previous", F.lag("ok").over(across))
-            .where(F.col("hit") | (F.col("first") & F.col("counts") & F.col("previous")))
-            .groupBy("full_name", F.to_date(time).alias("date")).agg(F.count("*").alias("hits")))
+    in_hour = Window.partitionBy("full_name", "hour").orderBy(*(F.col(c).asc_nulls_first() for c in order))
+    so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = (recent.where(F.col("full_name").isNotNull())
+             .select("full_name", F.col("event").isNotNull().alias("in_range"), F.coalesce("event", "earlier").alias("event"))
+             .where(F.col("event").isNotNull()).select("full_name", "in_range", "event.*")
+             .select("full_name", F.date_trunc("hour", time).alias("hour"), *order,
+                     (F.col("in_range") & counted).alias("counts"),
+                     F.coalesce(previous_ok(F.struct(*order)), F.lit(False)).alias("ok"))
+             .withColumns({"previous": F.lag("ok").over(in_hour), "last": F.lead("ok").over(in_hour).isNull()})
+             .withColumns({"hits": F.count_if(F.col("counts") & F.col("previous")).over(so_far),
+                           "first_counts": F.first("counts").over(so_far)})
+             .where("last").select("full_name", time.alias("time"), "hits", "first_counts", "ok"))
+    first_hit = F.col("first_counts") & F.lag("ok").over(Window.partitionBy("full_name").orderBy("time"))
+    return (hours.withColumn("hits", F.col("hits") + F.when(first_hit, 1).otherwise(0)).where(F.col("hits") > 0)
+            .groupBy("full_name", F.to_date("time").alias("date")).agg(F.sum("hits").alias("hits")))
 
 
 def longest_runs(days: DataFrame, key: str, date_col: str = "date") -> DataFrame:
